@@ -69,9 +69,25 @@ def cell_pairs(
         facts, keep_segments, [ORG, "segment_id"], "left_semi",
         broadcast=tables.broadcastable("segments"), salt_by="response_id",
     )
-    joined = response_links(tables, require_label=True).join(facts, ["response_id", ORG])
+    return tagged_pairs(tables, facts, ["survey_id", "segment_id"], require_label=True)
+
+
+def tagged_pairs(
+    tables: SurveyTables,
+    facts: DataFrame,
+    carry: list[str],
+    require_label: bool = False,
+) -> DataFrame:
+    """Join response rows to their usable tag links and collapse repeated links.
+
+    ``facts`` holds response_id, organization_id, submitted, answer and the ``carry``
+    columns (attributes of the response). One output row per (response, tag) with
+    ``copies``, the number of stored link rows. The join shuffles both sides on the
+    unique response id; the collapse reuses that partitioning.
+    """
+    joined = response_links(tables, require_label=require_label).join(facts, ["response_id", ORG])
     return joined.groupBy(
-        ORG, "survey_id", "filter_id", "segment_id", "response_id", "submitted", "answer"
+        ORG, *carry, "filter_id", "response_id", "submitted", "answer"
     ).agg(F.count(F.lit(1)).alias("copies"))
 
 

@@ -25,12 +25,12 @@ def typed_responses(tables: SurveyTables, question_type: str) -> DataFrame:
     """Responses of surveys of their own organization with the given stored type.
 
     Columns: response_id, organization_id, survey_id, segment_id, answer, submitted,
-    survey_day.
+    survey_day, question_id.
     """
     surveys = (
         survey_catalog(tables)
         .where(F.col("question_type_raw") == F.lit(question_type))
-        .select(ORG, "survey_id", "survey_day")
+        .select(ORG, "survey_id", "survey_day", "question_id")
     )
     return lookup_join(
         response_facts(tables), surveys, [ORG, "survey_id"],
@@ -44,7 +44,7 @@ def answer_counts(
     """Per survey of the kind ('boolean' or 'scale'): survey_day, count_<v> per
     value, count_null, and total (all the survey's responses)."""
     question_type, values = KINDS[kind]
-    rows = typed_responses(tables.for_organizations(organizations), question_type)
+    rows = typed_responses(tables.for_organizations(organizations), question_type).drop("question_id")
     return wide_histogram(rows, [ORG, "survey_id", "survey_day"], values)
 
 

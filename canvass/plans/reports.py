@@ -165,13 +165,17 @@ def run_normalized_label_pair_scores(spark: SparkSession, path: str) -> DataFram
 # Reference SQL (DuckDB, over views named like the tables) stating what the queries
 # return, written independently of the DataFrame plans above and used by the tests.
 
-_CELLS_SQL = """
+def cells_sql(survey_filter: str = "") -> str:
+    """CTEs of the report's joined set and cells; ``survey_filter`` is a WHERE clause on
+    surveys ``s``."""
+    return """
 catalog AS (
   SELECT s.id AS survey_id, s.organization_id, q.prompt, q.type AS type_raw,
          CAST(s.created_at AS DATE) AS survey_day
   FROM surveys s
   LEFT JOIN survey_templates t ON s.survey_template_id = t.id
   LEFT JOIN questions q ON t.question_id = q.id
+  {survey_filter}
 ),
 links AS (
   SELECT f.source_id AS response_id, f.filter_id, fl.organization_id, fl.label AS filter_label
@@ -209,20 +213,23 @@ org_rate AS (
          SUM(CASE WHEN submitted_at IS NOT NULL THEN 1 ELSE 0 END)::DOUBLE / COUNT(DISTINCT id)
            AS org_participation_rate
   FROM responses WHERE survey_id IS NOT NULL GROUP BY organization_id, survey_id
-)"""
+)""".replace("{survey_filter}", survey_filter)
 
-_INF_SCORE = """CASE WHEN type_raw = 'Question::ScaleQuestion' THEN
+
+_CELLS_SQL = cells_sql()
+
+INF_SCORE = """CASE WHEN type_raw = 'Question::ScaleQuestion' THEN
       CASE WHEN submitted > 0 THEN score_sum::DOUBLE / submitted
            WHEN score_sum > 0 THEN 'Infinity'::DOUBLE
            WHEN score_sum < 0 THEN '-Infinity'::DOUBLE END END"""
 
-_NULL_SCORE = """CASE WHEN type_raw = 'Question::ScaleQuestion' AND submitted > 0
+NULL_SCORE = """CASE WHEN type_raw = 'Question::ScaleQuestion' AND submitted > 0
       THEN score_sum::DOUBLE / submitted END"""
 
 
-def _report_sql(score: str) -> str:
+def report_sql(score: str, survey_filter: str = "") -> str:
     return f"""
-WITH {_CELLS_SQL},
+WITH {cells_sql(survey_filter)},
 scored AS (SELECT *, {score} AS cell_score FROM cells)
 SELECT c.organization_id, c.survey_id, c.filter_id, c.segment_id, c.prompt, c.survey_day,
        CASE c.type_raw WHEN 'Question::ScaleQuestion' THEN 'Scale'
@@ -239,9 +246,9 @@ FROM scored c JOIN org_rate o USING (organization_id, survey_id)
 """
 
 
-SEGMENT_REPORT_SQL = _report_sql(_INF_SCORE)
+SEGMENT_REPORT_SQL = report_sql(INF_SCORE)
 
-SEGMENT_REPORT_NULL_DIVISION_SQL = _report_sql(_NULL_SCORE)
+SEGMENT_REPORT_NULL_DIVISION_SQL = report_sql(NULL_SCORE)
 
 CELL_TOTALS_SQL = f"""
 WITH {_CELLS_SQL}
@@ -254,7 +261,7 @@ CELL_RATES_SQL = f"""
 WITH {_CELLS_SQL}
 SELECT c.organization_id, c.survey_id, c.filter_id, c.segment_id,
        c.submitted::DOUBLE / c.responses AS participation_rate,
-       {_NULL_SCORE} AS cell_score, o.org_participation_rate
+       {NULL_SCORE} AS cell_score, o.org_participation_rate
 FROM cells c JOIN org_rate o USING (organization_id, survey_id)
 """
 
@@ -264,7 +271,7 @@ def _label_pairs_sql(label: str) -> str:
 WITH {_CELLS_SQL},
 scored AS (
   SELECT organization_id, {label.format("segment_label")} AS segment_label,
-         {label.format("filter_label")} AS filter_label, submitted, {_INF_SCORE} AS cell_score
+         {label.format("filter_label")} AS filter_label, submitted, {INF_SCORE} AS cell_score
   FROM cells WHERE type_raw = 'Question::ScaleQuestion'
 )
 SELECT organization_id, segment_label, filter_label, CAST(COUNT(*) AS BIGINT) AS cells,
