@@ -40,12 +40,16 @@ def _per_survey_participation(tables: SurveyTables) -> DataFrame:
 
 
 def participation_anomaly_alerts(
-    tables: SurveyTables, min_history: int = 4, z_threshold: float = 2.0
+    tables: SurveyTables, min_history: int = 4, z_threshold: float = 2.0, min_spread: float = 0.05
 ) -> DataFrame:
     """Every survey with its participation, the mean and spread of the organization's
     earlier surveys, the z-score, and ``alert`` when the survey is ``z_threshold``
-    standard deviations below its history (with at least ``min_history`` earlier
-    surveys). The window holds one organization's surveys."""
+    spreads below its history (with at least ``min_history`` earlier surveys).
+
+    The spread is the standard deviation of the earlier rates, but at least
+    ``min_spread``, so a very steady history neither hides a collapse (zero spread)
+    nor turns a tiny dip into an alert. The window holds one organization's surveys.
+    """
     surveys = _per_survey_participation(tables)
     history = (
         Window.partitionBy(ORG).orderBy("created_at", "survey_id")
@@ -56,7 +60,8 @@ def participation_anomaly_alerts(
         .withColumn("history_mean", F.avg("participation_rate").over(history))
         .withColumn("history_std", F.stddev_samp("participation_rate").over(history))
     )
-    z = F.when(F.col("history_std") > 0, (F.col("participation_rate") - F.col("history_mean")) / F.col("history_std"))
+    spread = F.greatest(F.coalesce(F.col("history_std"), F.lit(0.0)), F.lit(min_spread))
+    z = F.when(F.col("history_surveys") > 0, (F.col("participation_rate") - F.col("history_mean")) / spread)
     out = out.withColumn("z_score", z)
     alert = (F.col("history_surveys") >= min_history) & (F.col("z_score") <= -z_threshold)
     return out.withColumn("alert", F.coalesce(alert, F.lit(False))).select(
