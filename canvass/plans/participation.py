@@ -530,6 +530,35 @@ def run_same_day_surveys(spark: SparkSession, path: str) -> DataFrame:
     return same_day_surveys(read_parquet_tables(spark, path))
 
 
+
+def submission_latency(tables: SurveyTables, late_days: int = 20) -> DataFrame:
+    """How long responses take to be submitted, per survey: submissions, mean hours
+    from the response being issued to its submission, the share submitted within a
+    day, the share arriving more than ``late_days`` days late (these change reports
+    weeks after a survey), and submissions stamped before the response was issued.
+    All exact sums and counts, combined map-side."""
+    rows = tables.responses.where(F.col("survey_id").isNotNull() & F.col("submitted_at").isNotNull())
+    seconds = F.unix_micros(F.col("submitted_at").cast("timestamp")) - F.unix_micros(F.col("created_at").cast("timestamp"))
+    hours = seconds / F.lit(3_600_000_000.0)
+    out = rows.groupBy(ORG, "survey_id").agg(
+        F.count(F.lit(1)).alias("submitted"),
+        F.avg(hours).alias("mean_hours_to_submit"),
+        F.count_if(hours <= 24).alias("_day"),
+        F.count_if(hours > late_days * 24).alias("_late"),
+        F.count_if(hours < 0).alias("submitted_before_issue"),
+    )
+    return out.select(
+        ORG, "survey_id", "submitted", "mean_hours_to_submit",
+        (F.col("_day") / F.col("submitted")).alias("share_within_day"),
+        (F.col("_late") / F.col("submitted")).alias("share_late"),
+        "submitted_before_issue",
+    )
+
+
+def run_submission_latency(spark: SparkSession, path: str) -> DataFrame:
+    return submission_latency(read_parquet_tables(spark, path))
+
+
 # Reference SQL (DuckDB, over views named like the tables) for the tests.
 
 _MATCHED_SQL = """
@@ -830,3 +859,16 @@ SELECT organization_id, survey_id, 'survey', NULL, NULL,
        COUNT(DISTINCT response_id), SUM(submitted), SUM(submitted)::DOUBLE / COUNT(DISTINCT response_id)
 FROM joined GROUP BY organization_id, survey_id
 """
+
+SUBMISSION_LATENCY_SQL = """
+WITH r AS (
+  SELECT organization_id, survey_id,
+         (epoch_us(submitted_at) - epoch_us(created_at)) / 3600000000.0 AS h
+  FROM responses WHERE survey_id IS NOT NULL AND submitted_at IS NOT NULL
+)
+SELECT organization_id, survey_id, CAST(COUNT(*) AS BIGINT) AS submitted, AVG(h) AS mean_hours_to_submit,
+       COUNT(*) FILTER (WHERE h <= 24)::DOUBLE / COUNT(*) AS share_within_day,
+       COUNT(*) FILTER (WHERE h > 480)::DOUBLE / COUNT(*) AS share_late,
+       CAST(COUNT(*) FILTER (WHERE h < 0) AS BIGINT) AS submitted_before_issue
+FROM r GROUP BY 1, 2
+"""

@@ -54,11 +54,11 @@ def read_source(
             .jdbc(source, f"(SELECT MIN({key}) AS lo, MAX({key}) AS hi FROM {name}) b")
             .first()
         )
-        if bounds is None or bounds["lo"] is None or jdbc_partitions <= 1:
+        if bounds is None or bounds[0] is None or jdbc_partitions <= 1:
             return spark.read.options(**props).jdbc(source, name)
         return spark.read.options(**props).jdbc(
-            source, name, column=key, lowerBound=int(bounds["lo"]),
-            upperBound=int(bounds["hi"]) + 1, numPartitions=jdbc_partitions,
+            source, name, column=key, lowerBound=int(bounds[0]),
+            upperBound=int(bounds[1]) + 1, numPartitions=jdbc_partitions,
         )
     raise ValueError(f"unknown format {fmt!r}")
 
