@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from dataclasses import dataclass, field, replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,9 +39,18 @@ class SurveyTables:
         return getattr(self, name)
 
     def rows(self, name: str) -> int:
-        """Exact row count of a table, counted once per object."""
+        """Exact row count of a table, counted once per object.
+
+        The first request for a dimension counts all dimensions not yet counted in one
+        job (a union of row-count-only scans).
+        """
         if name not in self._rows:
-            self._rows[name] = self.table(name).count()
+            names = [n for n in DIMENSIONS if n not in self._rows] if name in DIMENSIONS else [name]
+            parts = [self.table(n).select(F.lit(n).alias("_table")) for n in names]
+            union = reduce(DataFrame.unionByName, parts)
+            counted = {r["_table"]: r["n"] for r in union.groupBy("_table").agg(F.count(F.lit(1)).alias("n")).collect()}
+            for n in names:
+                self._rows[n] = int(counted.get(n, 0))
         return self._rows[name]
 
     def broadcastable(self, name: str) -> bool:
