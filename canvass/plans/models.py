@@ -22,7 +22,14 @@ from pyspark.sql import functions as F
 
 from canvass.functions.expressions import SCALE, ratio
 from canvass.operators.joins import lookup_join
-from canvass.operators.model import ORG, filter_labels, response_facts, segment_labels, survey_catalog
+from canvass.operators.model import (
+    ORG,
+    filter_labels,
+    response_facts,
+    response_links,
+    segment_labels,
+    survey_catalog,
+)
 from canvass.plans.distributions import typed_responses
 from canvass.plans.quality import distinct_response_links
 from canvass.sources.tables import SurveyTables, read_parquet_tables
@@ -86,20 +93,28 @@ def score_driver_analysis(tables: SurveyTables) -> DataFrame:
     scores = typed_responses(tables, SCALE).where(
         (F.col("submitted") == 1) & F.col("answer").between(1, 10)
     ).select("response_id", ORG, "segment_id", F.col("answer").cast("double").alias("y"))
-    totals = scores.groupBy(ORG).agg(
-        F.count(F.lit(1)).alias("n"), F.sum("y").alias("sy"), F.sum(F.col("y") * F.col("y")).alias("syy")
+    # Per segment first (null segment included); organization totals come from those
+    # small rows, so the scores are read once for both.
+    per_segment = scores.groupBy(ORG, "segment_id").agg(
+        F.count(F.lit(1)).alias("n_with"), F.sum("y").alias("sy_with"),
+        F.sum(F.col("y") * F.col("y")).alias("syy_with"),
     )
-    tags = distinct_response_links(tables).select("response_id", ORG, "filter_id")
-    tagged = tags.join(scores.select("response_id", ORG, "y"), ["response_id", ORG])
-    by_tag = tagged.groupBy(ORG, F.col("filter_id").alias("factor_id")).agg(
+    totals = per_segment.groupBy(ORG).agg(
+        F.sum("n_with").alias("n"), F.sum("sy_with").alias("sy"), F.sum("syy_with").alias("syy")
+    )
+    # Tag links joined straight to the scored responses (tag and response of one
+    # organization); a repeated link is counted once per response.
+    tagged = response_links(tables).join(scores.select("response_id", ORG, "y"), ["response_id", ORG])
+    per_pair = tagged.groupBy(ORG, "filter_id", "response_id").agg(F.first("y").alias("y"))
+    by_tag = per_pair.groupBy(ORG, F.col("filter_id").alias("factor_id")).agg(
         F.count(F.lit(1)).alias("n_with"), F.sum("y").alias("sy_with")
     )
     by_tag = lookup_join(
         by_tag, filter_labels(tables).withColumnRenamed("filter_id", "factor_id").withColumnRenamed("filter_label", "label"),
         [ORG, "factor_id"], broadcast=tables.broadcastable("filters"),
     ).withColumn("factor", F.lit("filter"))
-    by_segment = scores.where(F.col("segment_id").isNotNull()).groupBy(ORG, F.col("segment_id").alias("factor_id")).agg(
-        F.count(F.lit(1)).alias("n_with"), F.sum("y").alias("sy_with")
+    by_segment = per_segment.where(F.col("segment_id").isNotNull()).select(
+        ORG, F.col("segment_id").alias("factor_id"), "n_with", "sy_with"
     )
     by_segment = lookup_join(
         by_segment, segment_labels(tables).withColumnRenamed("segment_id", "factor_id").withColumnRenamed("segment_label", "label"),

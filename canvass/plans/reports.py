@@ -17,6 +17,7 @@ from canvass.operators.cells import (
     CELL_KEYS,
     cell_totals,
     labelled_cells,
+    reportable_surveys,
     survey_totals,
     with_label_pair_score,
 )
@@ -54,9 +55,24 @@ def segment_report(
     tables = tables.for_organizations(organizations)
     catalog = survey_catalog(tables)
     cells = labelled_cells(tables, zero_division, catalog, surveys)
-    org_rate = survey_totals(tables).select(ORG, "survey_id", "org_participation_rate")
-    report = with_label_pair_score(cells).join(org_rate, [ORG, "survey_id"])
-    return report.select(REPORT_COLUMNS)
+    report = with_label_pair_score(cells)
+    return with_org_rate(tables, report, catalog).select(REPORT_COLUMNS)
+
+
+def with_org_rate(tables: SurveyTables, cells: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Attach org_participation_rate to cell rows.
+
+    The rates are computed for reportable surveys only, so the rate table has at most
+    one row per survey; its size is then bounded by the counted surveys table and it
+    is broadcast to the cells when that bound allows.
+    """
+    small = tables.broadcastable("surveys")
+    responses = lookup_join(
+        tables.responses, reportable_surveys(catalog), [ORG, "survey_id"], "left_semi",
+        broadcast=small, salt_by="id",
+    )
+    rates = survey_totals(tables, responses).select(ORG, "survey_id", "org_participation_rate")
+    return lookup_join(cells, rates, [ORG, "survey_id"], broadcast=small)
 
 
 def run_segment_report(spark: SparkSession, path: str) -> DataFrame:
@@ -117,9 +133,8 @@ def cell_rates(tables: SurveyTables) -> DataFrame:
     cells = cell_totals(tables, catalog)
     info = catalog.select(ORG, "survey_id", "question_type_raw")
     cells = lookup_join(cells, info, [ORG, "survey_id"], broadcast=tables.broadcastable("surveys"))
-    org_rate = survey_totals(tables).select(ORG, "survey_id", "org_participation_rate")
     is_scale = F.col("question_type_raw") == F.lit(SCALE)
-    return cells.join(org_rate, [ORG, "survey_id"]).select(
+    return with_org_rate(tables, cells, catalog).select(
         *CELL_KEYS,
         F.try_divide(F.col("submitted").cast("double"), F.col("responses")).alias("participation_rate"),
         F.when(is_scale, cell_score("score_sum", "submitted", "null")).alias("cell_score"),
