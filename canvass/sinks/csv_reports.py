@@ -72,19 +72,20 @@ def distribution_file_frame(df: DataFrame, kind: str, measure: str) -> DataFrame
 
 
 def write_partitioned_by_organization(df: DataFrame, path: str, order: list[str]) -> None:
-    """Write ``df`` as CSV under ``path/organization_id=<id>/``, one file per
-    organization, rows sorted within the file; only the organizations present in
-    ``df`` are replaced (dynamic partition overwrite).
+    """Write ``df`` as CSV under ``path/organization_id=<id>/``, rows sorted within each
+    file by ``order``; only the organizations present in ``df`` are replaced (dynamic
+    partition overwrite).
 
-    Each organization's rows go to one task. The frames written here are aggregated
-    reports (cells or surveys), so even the largest organization's file is small.
+    Rows are range-partitioned on (organization, order): small organizations share a
+    task and get one file, while a very large organization is split over several tasks,
+    each writing one sorted file of a contiguous key range.
     """
     spark = df.sparkSession
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
         (
-            df.repartition(ORG)
+            df.repartitionByRange(ORG, *order)
             .sortWithinPartitions(ORG, *order)
             .write.mode("overwrite")
             .partitionBy(ORG)

@@ -123,3 +123,15 @@ def test_load_fails_on_missing_column(spark):
     _write_csv_tables(spark, fixture_tables(spark), src, drop=("segments", "label"))
     with pytest.raises(MissingColumnError, match="segments: missing column"):
         survey_tables_load(spark, src, os.path.join(_scratch(), "snapshot"), fmt="csv")
+
+
+def test_command_line_lists_and_runs_queries(spark, capsys, tmp_path):
+    from canvass.__main__ import main
+    from tests.oracle import data_dir
+
+    assert main(["list"]) == 0
+    names = capsys.readouterr().out.split()
+    assert "segment_report" in names and "scale_answer_shares" in names
+    out = str(tmp_path / "same_day.parquet")
+    assert main(["query", "same_day_surveys", "--tables", data_dir("sf0.001"), "--out", out]) == 0
+    assert spark.read.parquet(out).count() > 0
