@@ -138,13 +138,20 @@ def labelled_cells(
     zero_division: str,
     catalog: DataFrame | None = None,
     surveys: DataFrame | None = None,
+    survey_info: bool = True,
 ) -> DataFrame:
-    """Cell totals with prompt, day, type and labels attached after aggregation, plus
-    the cell's participation rate and score (``cell_score``, Scale cells only)."""
+    """Cell totals with stored type and labels attached after aggregation, plus the
+    cell's participation rate and score (``cell_score``, Scale cells only).
+
+    With ``survey_info`` the prompt, day and decoded type are attached too; callers
+    that shuffle the cells again (the label-pair window) attach them afterwards with
+    ``with_survey_info`` so prompts do not travel through that shuffle.
+    """
     if catalog is None:
         catalog = survey_catalog(tables)
     cells = cell_totals(tables, catalog, surveys)
-    info = catalog.select(ORG, "survey_id", "prompt", "survey_day", "question_type_raw", "question_type")
+    cols = ["question_type_raw"] + (["prompt", "survey_day", "question_type"] if survey_info else [])
+    info = catalog.select(ORG, "survey_id", *cols)
     cells = lookup_join(cells, info, [ORG, "survey_id"], broadcast=tables.broadcastable("surveys"))
     cells = lookup_join(cells, filter_labels(tables), [ORG, "filter_id"], broadcast=tables.broadcastable("filters"))
     cells = lookup_join(cells, segment_labels(tables), [ORG, "segment_id"], broadcast=tables.broadcastable("segments"))
@@ -167,3 +174,9 @@ def with_label_pair_score(cells: DataFrame, label_cols: tuple[str, str] = ("segm
         "avg_score_segment_filter",
         F.when(is_scale, F.avg(F.when(is_scale, F.col("cell_score"))).over(pair)),
     )
+
+
+def with_survey_info(tables: SurveyTables, cells: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Attach prompt, survey_day and the decoded question_type to cell rows."""
+    info = catalog.select(ORG, "survey_id", "prompt", "survey_day", "question_type")
+    return lookup_join(cells, info, [ORG, "survey_id"], broadcast=tables.broadcastable("surveys"))

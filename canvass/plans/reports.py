@@ -20,6 +20,7 @@ from canvass.operators.cells import (
     reportable_surveys,
     survey_totals,
     with_label_pair_score,
+    with_survey_info,
 )
 from canvass.operators.joins import lookup_join
 from canvass.operators.model import (
@@ -54,8 +55,8 @@ def segment_report(
     """
     tables = tables.for_organizations(organizations)
     catalog = survey_catalog(tables)
-    cells = labelled_cells(tables, zero_division, catalog, surveys)
-    report = with_label_pair_score(cells)
+    cells = labelled_cells(tables, zero_division, catalog, surveys, survey_info=False)
+    report = with_survey_info(tables, with_label_pair_score(cells), catalog)
     return with_org_rate(tables, report, catalog).select(REPORT_COLUMNS)
 
 
@@ -156,7 +157,7 @@ def label_pair_scores(
     """
     from canvass.functions.expressions import normalize_label
 
-    cells = labelled_cells(tables, zero_division)
+    cells = labelled_cells(tables, zero_division, survey_info=False)
     cells = cells.where(F.col("question_type_raw") == F.lit(SCALE))
     if normalize:
         cells = cells.withColumn("segment_label", normalize_label("segment_label")).withColumn(
