@@ -14,8 +14,15 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from canvass.plans.distributions import answer_counts, answer_shares
-from canvass.plans.reports import segment_report
+from canvass.plans.distributions import (
+    BOOLEAN_ANSWER_COUNTS_SQL,
+    BOOLEAN_ANSWER_SHARES_SQL,
+    SCALE_ANSWER_COUNTS_SQL,
+    SCALE_ANSWER_SHARES_SQL,
+    answer_counts,
+    answer_shares,
+)
+from canvass.plans.reports import SEGMENT_REPORT_SQL, segment_report
 from canvass.session import checkpoint_root
 from canvass.sinks.csv_reports import (
     DISTRIBUTION_FILES,
@@ -117,14 +124,6 @@ def run_all_organizations_export(spark: SparkSession, path: str) -> DataFrame:
 # Reference SQL (DuckDB) for the tests: the rows the jobs return.
 
 def _jobs_sql():
-    from canvass.plans.distributions import (
-        BOOLEAN_ANSWER_COUNTS_SQL,
-        BOOLEAN_ANSWER_SHARES_SQL,
-        SCALE_ANSWER_COUNTS_SQL,
-        SCALE_ANSWER_SHARES_SQL,
-    )
-    from canvass.plans.reports import SEGMENT_REPORT_SQL
-
     one = f"SELECT * FROM ({SEGMENT_REPORT_SQL}) r WHERE organization_id = {DEFAULT_ORGANIZATION}"
     parts = [
         ("segment_report", SEGMENT_REPORT_SQL),

@@ -24,6 +24,8 @@ from canvass.functions.expressions import (
 )
 from canvass.operators.cells import (
     cell_pairs,
+    labelled_cells,
+    reportable_surveys,
     tagged_pairs,
     totals_of_pairs,
 )
@@ -33,6 +35,7 @@ from canvass.operators.model import (
     ORG,
     filter_labels,
     response_facts,
+    response_links,
     segment_labels,
     survey_catalog,
     usable_links,
@@ -491,8 +494,6 @@ def tags_per_response(tables: SurveyTables) -> DataFrame:
     One left join of responses to their links (both shuffled once on the response
     id), counted per response on that partitioning, then a small aggregate.
     """
-    from canvass.operators.model import response_links
-
     links = response_links(tables).select("response_id", F.col(ORG).alias("_link_org"))
     facts = response_facts(tables).select("response_id", ORG, "submitted")
     joined = facts.join(
@@ -559,6 +560,60 @@ def run_submission_latency(spark: SparkSession, path: str) -> DataFrame:
     return submission_latency(read_parquet_tables(spark, path))
 
 
+
+def report_coverage(tables: SurveyTables) -> DataFrame:
+    """Why responses are missing from the segment report, per survey: all responses,
+    whether the survey can appear at all (prompt, type and day known), responses with
+    a labelled segment of their organization, responses with a usable labelled tag,
+    responses that reach at least one report cell, and that share.
+
+    Tagged responses are found by collapsing the link join to one row per response;
+    the left join to the responses reuses that partitioning.
+    """
+    catalog = survey_catalog(tables)
+    facts = response_facts(tables).where(F.col("survey_id").isNotNull())
+    reportable = reportable_surveys(catalog).withColumn("_rep", F.lit(True))
+    facts = lookup_join(facts, reportable, [ORG, "survey_id"], "left",
+                        broadcast=tables.broadcastable("surveys"), salt_by="response_id")
+    segments = tables.segments.where(F.col("label").isNotNull()).select(
+        F.col("id").alias("segment_id"), ORG, F.lit(True).alias("_seg")
+    )
+    facts = lookup_join(facts, segments, [ORG, "segment_id"], "left",
+                        broadcast=tables.broadcastable("segments"), salt_by="response_id")
+    tagged = response_links(tables, require_label=True).select("response_id", ORG).distinct()
+    facts = facts.join(tagged.withColumn("_tag", F.lit(True)), ["response_id", ORG], "left")
+    rep, seg, tag = (F.coalesce(F.col(c), F.lit(False)) for c in ("_rep", "_seg", "_tag"))
+    out = facts.groupBy(ORG, "survey_id").agg(
+        F.bool_or(rep).alias("survey_reportable"),
+        F.count(F.lit(1)).alias("responses"),
+        F.count_if(seg).alias("segmented"),
+        F.count_if(tag).alias("tagged"),
+        F.count_if(rep & seg & tag).alias("in_report"),
+    )
+    return out.withColumn("covered_share", ratio("in_report", "responses"))
+
+
+def run_report_coverage(spark: SparkSession, path: str) -> DataFrame:
+    return report_coverage(read_parquet_tables(spark, path))
+
+
+def label_pair_trend(tables: SurveyTables) -> DataFrame:
+    """Per organization, label pair and month of the survey date: the report's Scale
+    cells of that month, how many had submissions, and their mean cell score (signed
+    Infinity rules as in the report), to see whether a weak pair improves."""
+    cells = labelled_cells(tables, "inf", survey_info=True).where(F.col("question_type_raw") == F.lit(SCALE))
+    cells = cells.withColumn("month", F.trunc("survey_day", "month"))
+    return cells.groupBy(ORG, "segment_label", "filter_label", "month").agg(
+        F.count(F.lit(1)).alias("cells"),
+        F.count_if(F.col("submitted") > 0).alias("scored_cells"),
+        F.avg("cell_score").alias("mean_score"),
+    )
+
+
+def run_label_pair_trend(spark: SparkSession, path: str) -> DataFrame:
+    return label_pair_trend(read_parquet_tables(spark, path))
+
+
 # Reference SQL (DuckDB, over views named like the tables) for the tests.
 
 _MATCHED_SQL = """
@@ -872,3 +927,44 @@ SELECT organization_id, survey_id, CAST(COUNT(*) AS BIGINT) AS submitted, AVG(h)
        CAST(COUNT(*) FILTER (WHERE h < 0) AS BIGINT) AS submitted_before_issue
 FROM r GROUP BY 1, 2
 """
+
+REPORT_COVERAGE_SQL = """
+WITH rep AS (
+  SELECT s.id AS survey_id, s.organization_id
+  FROM surveys s JOIN survey_templates t ON s.survey_template_id = t.id JOIN questions q ON t.question_id = q.id
+  WHERE q.prompt IS NOT NULL AND q.type IS NOT NULL
+),
+tagged AS MATERIALIZED (
+  SELECT DISTINCT r.id
+  FROM filterships f JOIN filters x ON x.id = f.filter_id
+  JOIN responses r ON r.id = f.source_id AND r.organization_id = x.organization_id
+  WHERE f.source_type = 'Response' AND x.label IS NOT NULL
+),
+j AS (
+  SELECT r.organization_id, r.survey_id, rep.survey_id IS NOT NULL AS is_rep,
+         sg.id IS NOT NULL AS is_seg, tg.id IS NOT NULL AS is_tag
+  FROM responses r
+  LEFT JOIN rep ON rep.survey_id = r.survey_id AND rep.organization_id = r.organization_id
+  LEFT JOIN segments sg ON sg.id = r.segment_id AND sg.organization_id = r.organization_id AND sg.label IS NOT NULL
+  LEFT JOIN tagged tg ON tg.id = r.id
+  WHERE r.survey_id IS NOT NULL
+)
+SELECT organization_id, survey_id, bool_or(is_rep) AS survey_reportable, CAST(COUNT(*) AS BIGINT) AS responses,
+       CAST(COUNT(*) FILTER (WHERE is_seg) AS BIGINT) AS segmented,
+       CAST(COUNT(*) FILTER (WHERE is_tag) AS BIGINT) AS tagged,
+       CAST(COUNT(*) FILTER (WHERE is_rep AND is_seg AND is_tag) AS BIGINT) AS in_report,
+       COUNT(*) FILTER (WHERE is_rep AND is_seg AND is_tag)::DOUBLE / COUNT(*) AS covered_share
+FROM j GROUP BY 1, 2
+"""
+
+LABEL_PAIR_TREND_SQL = f"""
+WITH {cells_sql()},
+scored AS (
+  SELECT organization_id, segment_label, filter_label,
+         CAST(date_trunc('month', survey_day) AS DATE) AS month, submitted, {INF_SCORE} AS cell_score
+  FROM cells WHERE type_raw = 'Question::ScaleQuestion'
+)
+SELECT organization_id, segment_label, filter_label, month, CAST(COUNT(*) AS BIGINT) AS cells,
+       CAST(COUNT(*) FILTER (WHERE submitted > 0) AS BIGINT) AS scored_cells, AVG(cell_score) AS mean_score
+FROM scored GROUP BY 1, 2, 3, 4
+"""

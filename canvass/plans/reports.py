@@ -12,7 +12,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from canvass.functions.expressions import SCALE, cell_score
+from canvass.functions.expressions import SCALE, cell_score, normalize_label
 from canvass.operators.cells import (
     CELL_KEYS,
     cell_totals,
@@ -155,8 +155,6 @@ def label_pair_scores(
 
     With ``normalize`` the labels are trimmed and case-folded before grouping.
     """
-    from canvass.functions.expressions import normalize_label
-
     cells = labelled_cells(tables, zero_division, survey_info=False)
     cells = cells.where(F.col("question_type_raw") == F.lit(SCALE))
     if normalize:
