@@ -47,11 +47,11 @@ def survey_catalog(tables: SurveyTables) -> DataFrame:
     )
     cat = lookup_join(
         surveys, templates, "template_id", "left",
-        broadcast=tables.broadcastable("survey_templates"),
+        broadcast=tables.broadcastable("survey_templates"), salt_by="survey_id",
     )
     cat = lookup_join(
         cat, questions, "template_question_id", "left",
-        broadcast=tables.broadcastable("questions"),
+        broadcast=tables.broadcastable("questions"), salt_by="survey_id",
     )
     return cat.select(
         ORG,

@@ -191,7 +191,10 @@ def run_organization_score_trend(spark: SparkSession, path: str) -> DataFrame:
 def survey_funnel(tables: SurveyTables) -> DataFrame:
     """Invitations, submissions, answers and unusable answers per survey."""
     facts = response_facts(tables).where(F.col("survey_id").isNotNull())
-    rows = lookup_join(facts, _survey_types(tables), [ORG, "survey_id"], "left", broadcast=tables.broadcastable("surveys"))
+    rows = lookup_join(
+        facts, _survey_types(tables), [ORG, "survey_id"], "left",
+        broadcast=tables.broadcastable("surveys"), salt_by="response_id",
+    )
     answered = F.col("answer").isNotNull()
     submitted = F.col("submitted") == 1
     qtype = F.col("question_type_raw")

@@ -4,7 +4,7 @@ salted fallback for large dimensions returns the same rows as the broadcast plan
 from canvass.plans.distributions import answer_counts
 from canvass.plans.reports import segment_report
 from canvass.sources.tables import BROADCAST_MAX_ROWS_CONF, read_parquet_tables
-from tests.oracle import data_dir
+from tests.oracle import assert_same_rows, data_dir
 
 
 def _rounded(df):
@@ -52,3 +52,24 @@ def test_repartitioned_input_gives_the_same_report(spark):
         filterships=tables.filterships.repartition(7, "filter_id"),
     )
     assert _rounded(segment_report(shuffled)) == base
+
+
+SALTED_CASES = [
+    "cell_totals", "cell_rates", "filter_participation", "segment_participation", "boolean_answer_counts",
+    "scale_answers_by_filter", "survey_funnel", "response_tag_links", "report_coverage", "question_benchmark",
+]
+
+
+def test_salted_fallback_matches_reference_sql(spark):
+    from tests.test_oracles import CASES
+
+    path = data_dir("odd")
+    spark.conf.set(BROADCAST_MAX_ROWS_CONF, "10")
+    try:
+        for name in SALTED_CASES:
+            run, sql = CASES[name]
+            df = run(spark, path)
+            assert "canvass_salt" in _plan(df), name
+            assert_same_rows(df, sql, path)
+    finally:
+        spark.conf.unset(BROADCAST_MAX_ROWS_CONF)
