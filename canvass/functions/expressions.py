@@ -80,5 +80,11 @@ def normalize_label(label: str | Column) -> Column:
     return F.lower(F.regexp_replace(col(label), r"(?U)^\s+|\s+$", ""))
 
 
+def wall_clock(moment) -> Column:
+    """A TIMESTAMP_NTZ literal for a naive datetime, read as wall-clock time whatever the
+    session time zone."""
+    return F.lit(moment.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def in_domain(answer: str | Column, values: tuple[int, ...]) -> Column:
     return col(answer).isin(list(values))

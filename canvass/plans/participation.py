@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from canvass.functions.expressions import (
+    wall_clock,
     BOOLEAN,
     SCALE,
     SCALE_VALUES,
@@ -356,7 +357,7 @@ def point_in_time_participation(
 ) -> DataFrame:
     """Participation per survey as it stood at ``as_of``: responses issued by then,
     submissions made by then."""
-    cutoff = F.lit(as_of).cast("timestamp_ntz")
+    cutoff = wall_clock(as_of)
     rows = tables.responses.where(F.col("survey_id").isNotNull() & (F.col("created_at") <= cutoff))
     submitted = F.col("submitted_at").isNotNull() & (F.col("submitted_at") <= cutoff)
     return (
@@ -542,8 +543,8 @@ def submission_latency(tables: SurveyTables, late_days: int = 20) -> DataFrame:
     weeks after a survey), and submissions stamped before the response was issued.
     All exact sums and counts, combined map-side."""
     rows = tables.responses.where(F.col("survey_id").isNotNull() & F.col("submitted_at").isNotNull())
-    seconds = F.unix_micros(F.col("submitted_at").cast("timestamp")) - F.unix_micros(F.col("created_at").cast("timestamp"))
-    hours = seconds / F.lit(3_600_000_000.0)
+    # Wall-clock difference, independent of the session time zone.
+    hours = F.timestamp_diff("MICROSECOND", F.col("created_at"), F.col("submitted_at")) / F.lit(3_600_000_000.0)
     out = rows.groupBy(ORG, "survey_id").agg(
         F.count(F.lit(1)).alias("submitted"),
         F.avg(hours).alias("mean_hours_to_submit"),

@@ -73,3 +73,21 @@ def test_salted_fallback_matches_reference_sql(spark):
             assert_same_rows(df, sql, path)
     finally:
         spark.conf.unset(BROADCAST_MAX_ROWS_CONF)
+
+
+def test_wall_clock_results_do_not_depend_on_the_session_time_zone(spark):
+    from canvass.plans.participation import (
+        run_point_in_time_participation,
+        run_submission_latency,
+        run_yes_share_trend,
+    )
+
+    path = data_dir("odd")
+    runs = (run_submission_latency, run_yes_share_trend, run_point_in_time_participation)
+    before = [_rounded(run(spark, path)) for run in runs]
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        after = [_rounded(run(spark, path)) for run in runs]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert before == after
