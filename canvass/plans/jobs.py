@@ -14,13 +14,14 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from canvass.functions.expressions import BOOLEAN_VALUES, SCALE_VALUES
+from canvass.operators.histograms import shares_of
 from canvass.plans.distributions import (
     BOOLEAN_ANSWER_COUNTS_SQL,
     BOOLEAN_ANSWER_SHARES_SQL,
     SCALE_ANSWER_COUNTS_SQL,
     SCALE_ANSWER_SHARES_SQL,
     answer_counts,
-    answer_shares,
 )
 from canvass.plans.reports import SEGMENT_REPORT_SQL, segment_report
 from canvass.session import checkpoint_root
@@ -45,10 +46,15 @@ def _materialise(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def _distribution(tables: SurveyTables, kind: str, measure: str, organizations) -> DataFrame:
-    if measure == "count":
-        return answer_counts(tables, kind, organizations).drop("total")
-    return answer_shares(tables, kind, organizations)
+def _distributions(tables: SurveyTables, organizations) -> dict[str, DataFrame]:
+    """Counts of both kinds, each materialised once, and the shares derived from them."""
+    out = {}
+    for kind in ("boolean", "scale"):
+        counts = _materialise(answer_counts(tables, kind, organizations))
+        values = BOOLEAN_VALUES if kind == "boolean" else SCALE_VALUES
+        out[f"{kind}_counts"] = counts.drop("total")
+        out[f"{kind}_shares"] = shares_of(counts, values, [ORG, "survey_id", "survey_day"])
+    return out
 
 
 def organization_report_run(
@@ -66,8 +72,9 @@ def organization_report_run(
     orgs = [organization_id]
     report = _materialise(segment_report(tables, orgs, zero_division))
     write_csv(report_file_frame(report), f"{out}/report.csv", single_file=True)
+    frames = _distributions(tables, orgs)
     for name, kind, measure in DISTRIBUTION_FILES:
-        frame = _materialise(_distribution(tables, kind, measure, orgs))
+        frame = frames[f"{kind}_{'counts' if measure == 'count' else 'shares'}"]
         write_csv(distribution_file_frame(frame, kind, measure), f"{out}/{name}.csv", single_file=True)
     return report
 
@@ -78,16 +85,6 @@ def run_organization_report_run(spark: SparkSession, path: str) -> DataFrame:
     return organization_report_run(read_parquet_tables(spark, path), DEFAULT_ORGANIZATION, out)
 
 
-def _export_frames(tables: SurveyTables, organizations) -> dict[str, tuple[DataFrame, list[str]]]:
-    return {
-        "segment_report": (segment_report(tables, organizations), REPORT_ORDER),
-        "boolean_counts": (_distribution(tables, "boolean", "count", organizations), ["survey_id"]),
-        "boolean_shares": (_distribution(tables, "boolean", "share", organizations), ["survey_id"]),
-        "scale_counts": (_distribution(tables, "scale", "count", organizations), ["survey_id"]),
-        "scale_shares": (_distribution(tables, "scale", "share", organizations), ["survey_id"]),
-    }
-
-
 def all_organizations_export(
     tables: SurveyTables,
     out_dir: str,
@@ -102,11 +99,14 @@ def all_organizations_export(
     were.
     """
     out = out_dir.rstrip("/")
-    frames = _export_frames(tables, organizations)
+    wanted = list(reports)
+    frames = _distributions(tables, organizations) if set(wanted) - {"segment_report"} else {}
+    if "segment_report" in wanted:
+        frames["segment_report"] = _materialise(segment_report(tables, organizations))
     manifest = None
-    for name in reports:
-        df, order = frames[name]
-        done = _materialise(df)
+    for name in wanted:
+        done = frames[name]
+        order = REPORT_ORDER if name == "segment_report" else ["survey_id"]
         write_partitioned_by_organization(done, f"{out}/{name}", order)
         counts = done.groupBy(ORG).agg(F.count(F.lit(1)).alias("rows_written")).select(
             ORG, F.lit(name).alias("report"), "rows_written"

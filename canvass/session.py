@@ -12,9 +12,14 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: adaptive execution re-plans joins and coalesces
-# partitions from measured shuffle sizes and splits skewed join partitions.
+# partitions from measured shuffle sizes and splits skewed join partitions. Static
+# broadcast from size estimates is off; the only broadcasts are dimensions whose row
+# count was checked (canvass.operators.joins) and shuffle outputs whose measured size
+# is under the adaptive threshold.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
