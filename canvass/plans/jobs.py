@@ -1,10 +1,10 @@
 """Report jobs that write files: the weekly run for one organization and the export of
 every organization.
 
-Each report is materialised once with ``DataFrame.checkpoint()`` in the shared
-checkpoint folder; the CSV files, the manifest and the returned frame are then read
-from that copy, so the plan runs once and a lost executor does not force a rerun of
-the whole lineage.
+Each report is materialised once as a parquet table in a fresh folder under the shared
+checkpoint root; the CSV files, the manifest and the returned frame are then read from
+that copy, so the plan runs once and a lost executor does not force a rerun of the
+whole lineage.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from canvass.plans.distributions import (
     answer_counts,
 )
 from canvass.plans.reports import SEGMENT_REPORT_SQL, segment_report
-from canvass.session import checkpoint_root
+from canvass.session import checkpoint_root, materialise
 from canvass.sinks.csv_reports import (
     DISTRIBUTION_FILES,
     REPORT_ORDER,
@@ -42,8 +42,7 @@ EXPORT_REPORTS = ("segment_report", "boolean_counts", "boolean_shares", "scale_c
 
 
 def _materialise(df: DataFrame) -> DataFrame:
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return materialise(df, "report_tables")
 
 
 def _distributions(tables: SurveyTables, organizations) -> dict[str, DataFrame]:

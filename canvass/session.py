@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution re-plans joins and coalesces
 # partitions from measured shuffle sizes and splits skewed join partitions. Static
@@ -64,3 +64,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared checkpoint root."""
     return f"{checkpoint_root(spark)}/canvass/{job}/{uuid.uuid4().hex}"
+
+
+def materialise(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` once as parquet in a fresh folder under the checkpoint root and
+    return it read back: the plan runs once, later reads start from the files, and a
+    lost executor does not replay the lineage. (An eager ``checkpoint()`` of data that
+    is not cached runs the plan twice: once to count, once to write.)"""
+    spark = df.sparkSession
+    path = new_run_folder(spark, job)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
