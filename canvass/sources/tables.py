@@ -9,7 +9,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from canvass.sources.schemas import DIMENSIONS, SCHEMAS, SPLIT_COLUMN, TABLE_NAMES
+from canvass.sources.load import read_source
+from canvass.sources.schemas import DIMENSIONS, SCHEMAS, TABLE_NAMES
 
 # Largest dimension (in rows) that joins may broadcast. Dimension rows are a few ids and
 # a label, so a million rows stays well under the broadcast size limits; beyond it the
@@ -102,32 +103,20 @@ def read_jdbc_tables(
     url: str,
     properties: dict[str, str] | None = None,
     num_partitions: int = 8,
-    bounds: dict[str, tuple[int, int]] | None = None,
+    split: Iterable[str] = ("responses", "filterships"),
 ) -> SurveyTables:
-    """Read the seven tables over JDBC with their declared columns.
+    """Read the seven tables over JDBC and cast them to their declared schemas.
 
-    Tables listed in ``bounds`` (typically responses and filterships) are split into
-    ``num_partitions`` parallel range reads on their key column; the others are read in
-    one query. Timestamps are read as wall-clock TIMESTAMP_NTZ.
+    The tables in ``split`` (the large ones) are read as ``num_partitions`` parallel
+    range reads on their key column between its minimum and maximum; the others in one
+    query. Timestamps are read as wall-clock TIMESTAMP_NTZ, and predicates on the
+    result (tenant, link type) are pushed into the queries.
     """
-    props = {"preferTimestampNTZ": "true", **(properties or {})}
+    split = set(split)
     frames = {}
     for name in TABLE_NAMES:
-        columns = ", ".join(f.name for f in SCHEMAS[name].fields)
-        query = f"(SELECT {columns} FROM {name}) t"
-        reader = spark.read.options(**props)
-        if bounds and name in bounds:
-            low, high = bounds[name]
-            df = reader.jdbc(
-                url,
-                query,
-                column=SPLIT_COLUMN[name],
-                lowerBound=low,
-                upperBound=high,
-                numPartitions=num_partitions,
-            )
-        else:
-            df = reader.jdbc(url, query)
+        parts = num_partitions if name in split else 1
+        df = read_source(spark, name, url, "jdbc", properties, parts)
         frames[name] = df.select(
             [F.col(f.name).cast(f.dataType).alias(f.name) for f in SCHEMAS[name].fields]
         )

@@ -33,7 +33,7 @@ def _database(spark, tables):
 def test_reports_over_jdbc_equal_in_memory(spark):
     tables = fixture_tables(spark)
     url = _database(spark, tables)
-    jdbc = read_jdbc_tables(spark, url, DRIVER, num_partitions=3, bounds={"responses": (1, 16), "filterships": (1, 16)})
+    jdbc = read_jdbc_tables(spark, url, DRIVER, num_partitions=3)
     assert jdbc.responses.schema == tables.responses.schema
     assert jdbc.responses.rdd.getNumPartitions() == 3
     assert sorted(segment_report(jdbc).collect()) == sorted(segment_report(tables).collect())
