@@ -618,6 +618,68 @@ def run_label_pair_trend(spark: SparkSession, path: str) -> DataFrame:
     return label_pair_trend(read_parquet_tables(spark, path))
 
 
+def survey_reminder_targets(tables: SurveyTables) -> DataFrame:
+    """Per survey, the segments and tags whose participation lags the survey's, with
+    how many of their responses are still unsubmitted, to aim reminders.
+
+    Only responses naming a survey of their own organization count. The survey's rate
+    covers all of them; a segment row covers responses whose segment belongs to the
+    organization, a tag row the distinct responses carrying a usable tag (a repeated
+    link counts once: reminders go to people). A group lags when its rate is below the
+    survey's, compared exactly as cross products of counts.
+
+    Segment counts are combined map-side per (survey, segment id), null and foreign
+    segments included, so they also add up to the survey's totals: a window over each
+    survey's group rows yields them without aggregating the responses again. Labels
+    are attached last, through one lookup over both kinds of group.
+    """
+    surveys = tables.surveys.select(F.col("id").alias("survey_id"), ORG)
+    facts = lookup_join(
+        response_facts(tables), surveys, [ORG, "survey_id"], "left_semi",
+        broadcast=tables.broadcastable("surveys"), salt_by="response_id",
+    )
+
+    def counts(df, kind, key):
+        return df.groupBy(ORG, "survey_id", key).agg(
+            F.count(F.lit(1)).alias("responses"),
+            F.sum("submitted").cast("long").alias("submitted"),
+        ).select(ORG, "survey_id", F.lit(kind).alias("kind"), F.col(key).alias("group_id"), "responses", "submitted")
+
+    groups = counts(facts, "segment", "segment_id").unionByName(
+        counts(tagged_pairs(tables, facts, ["survey_id"]), "filter", "filter_id")
+    )
+    per_survey = Window.partitionBy(ORG, "survey_id")
+    is_segment = F.col("kind") == F.lit("segment")
+    groups = groups.select(
+        "*",
+        F.sum(F.when(is_segment, F.col("responses"))).over(per_survey).alias("survey_responses"),
+        F.sum(F.when(is_segment, F.col("submitted"))).over(per_survey).alias("survey_submitted"),
+    )
+    lags = F.col("submitted") * F.col("survey_responses") < F.col("survey_submitted") * F.col("responses")
+    labels = segment_labels(tables).select(
+        F.lit("segment").alias("kind"), ORG, F.col("segment_id").alias("group_id"), F.col("segment_label").alias("label"),
+    ).unionByName(filter_labels(tables).select(
+        F.lit("filter").alias("kind"), ORG, F.col("filter_id").alias("group_id"), F.col("filter_label").alias("label"),
+    ))
+    out = lookup_join(
+        groups.where(lags), labels, ["kind", ORG, "group_id"],
+        broadcast=tables.broadcastable("segments") and tables.broadcastable("filters"),
+    )
+    rate = ratio("submitted", "responses")
+    survey_rate = ratio("survey_submitted", "survey_responses")
+    return out.select(
+        ORG, "survey_id", "kind", "group_id", "label", "responses", "submitted",
+        (F.col("responses") - F.col("submitted")).alias("pending"),
+        rate.alias("participation_rate"),
+        survey_rate.alias("survey_participation_rate"),
+        (survey_rate - rate).alias("rate_gap"),
+    )
+
+
+def run_survey_reminder_targets(spark: SparkSession, path: str) -> DataFrame:
+    return survey_reminder_targets(read_parquet_tables(spark, path))
+
+
 # Reference SQL (DuckDB, over views named like the tables) for the tests.
 
 _MATCHED_SQL = """
@@ -972,3 +1034,34 @@ SELECT organization_id, segment_label, filter_label, month, CAST(COUNT(*) AS BIG
        CAST(COUNT(*) FILTER (WHERE submitted > 0) AS BIGINT) AS scored_cells, AVG(cell_score) AS mean_score
 FROM scored GROUP BY 1, 2, 3, 4
 """
+
+SURVEY_REMINDER_TARGETS_SQL = f"""
+WITH {_LINKS_SQL},
+own AS MATERIALIZED (
+  SELECT r.id, r.organization_id, r.survey_id, r.segment_id,
+         CASE WHEN r.submitted_at IS NOT NULL THEN 1 ELSE 0 END AS sub
+  FROM responses r
+  WHERE EXISTS (SELECT 1 FROM surveys s WHERE s.id = r.survey_id AND s.organization_id = r.organization_id)
+),
+tot AS (
+  SELECT organization_id, survey_id, COUNT(*) AS n, SUM(sub) AS k FROM own GROUP BY 1, 2
+),
+grp AS (
+  SELECT o.organization_id, o.survey_id, 'segment' AS kind, o.segment_id AS group_id,
+         any_value(sg.label) AS label, COUNT(*) AS n, SUM(o.sub) AS k
+  FROM own o JOIN segments sg ON sg.id = o.segment_id AND sg.organization_id = o.organization_id
+  GROUP BY 1, 2, 4
+  UNION ALL
+  SELECT o.organization_id, o.survey_id, 'filter', l.filter_id,
+         any_value(fl.label), COUNT(DISTINCT o.id), COUNT(DISTINCT CASE WHEN o.sub = 1 THEN o.id END)
+  FROM own o JOIN links l ON l.response_id = o.id AND l.organization_id = o.organization_id
+  JOIN filters fl ON fl.id = l.filter_id
+  GROUP BY 1, 2, 4
+)
+SELECT g.organization_id, g.survey_id, g.kind, g.group_id, g.label,
+       CAST(g.n AS BIGINT) AS responses, CAST(g.k AS BIGINT) AS submitted, CAST(g.n - g.k AS BIGINT) AS pending,
+       g.k::DOUBLE / g.n AS participation_rate, t.k::DOUBLE / t.n AS survey_participation_rate,
+       t.k::DOUBLE / t.n - g.k::DOUBLE / g.n AS rate_gap
+FROM grp g JOIN tot t USING (organization_id, survey_id)
+WHERE g.k * t.n < t.k * g.n
+"""

@@ -6,8 +6,9 @@ from datetime import date
 import pytest
 
 from canvass.plans.distributions import answer_counts, answer_shares
+from canvass.plans.participation import survey_reminder_targets
 from canvass.plans.reports import segment_report
-from tests.fixture import RESPONSES, fixture_tables, ts
+from tests.fixture import LINKS, RESPONSES, fixture_tables, ts
 
 INF = math.inf
 
@@ -107,3 +108,30 @@ def test_score_of_cell_submitted_without_answers_is_zero(spark):
     got = {(r.survey_id, r.filter_id, r.segment_id): r for r in segment_report(tables, [1]).collect()}
     # Cell (101, 1, 1): responses 1, 2, 3 -> sum 14 over 3 submissions; pair with (102, 1, 2) = 4.0.
     assert _same(got[(101, 1, 1)].avg_score_segment_filter, (14 / 3 + 4.0) / 2)
+
+
+def test_reminder_targets(spark):
+    # Made-up extras: organization 2 answering organization 1's survey 101 (not counted
+    # there), and a second copy of the link from unsubmitted response 3 to "Remote"
+    # (counted once: one person to remind).
+    responses = [*RESPONSES, (16, 2, 101, 4, None, None)]
+    links = [*LINKS, (3, 1, "Response")]
+    tables = fixture_tables(spark, responses=responses, links=links)
+    got = {
+        (r.survey_id, r.kind, r.group_id): (r.label, r.responses, r.submitted, r.pending, r.participation_rate,
+                                            r.survey_participation_rate, r.rate_gap)
+        for r in survey_reminder_targets(tables).collect()
+    }
+    # Survey 101 takes 4 of 5; 102 takes 1 of 3; 103 (2 of 3) has no group below it.
+    expected = {
+        (101, "segment", 1): ("Eng", 3, 2, 1, 2 / 3, 0.8),
+        (101, "filter", 1): ("Remote", 4, 3, 1, 0.75, 0.8),
+        (102, "segment", 1): ("Eng", 1, 0, 1, 0.0, 1 / 3),
+        (102, "segment", 3): ("Sales", 1, 0, 1, 0.0, 1 / 3),
+        (102, "filter", 2): ("Senior", 2, 0, 2, 0.0, 1 / 3),
+    }
+    assert set(got) == set(expected)
+    for key, (label, n, k, pending, rate, survey_rate) in expected.items():
+        row = got[key]
+        assert row[:4] == (label, n, k, pending)
+        assert _same(row[4], rate) and _same(row[5], survey_rate) and _same(row[6], survey_rate - rate)
