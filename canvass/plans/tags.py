@@ -20,7 +20,16 @@ from canvass.sources.tables import SurveyTables, read_parquet_tables
 
 def tag_cooccurrence_groups(tables: SurveyTables, min_shared: int = 20) -> DataFrame:
     """One row per tag with a usable link: organization_id, filter_id, group_id (the
-    smallest tag id in its cluster) and group_size."""
+    smallest tag id in its cluster) and group_size.
+
+    Shared-response counts are exact: tags carried by fewer than ``min_shared``
+    responses cannot reach the threshold and are dropped first, then the remaining
+    links are joined to themselves on the unique response id. Each response thus
+    yields the pairs of its own remaining tags, a number set by how many tags one
+    response carries, not by how many responses a tag has, so a tag on most of an
+    organization's responses adds no hot key. Pair counts combine map-side before the
+    shuffle on (organization, tag pair).
+    """
     links = distinct_response_links(tables).select("response_id", "filter_id", ORG)
     tag_sizes = links.groupBy(ORG, "filter_id").agg(F.count(F.lit(1)).alias("carriers"))
     frequent = tag_sizes.where(F.col("carriers") >= min_shared).select(ORG, "filter_id")
