@@ -261,31 +261,43 @@ def run_scale_answers_by_filter(spark: SparkSession, path: str) -> DataFrame:
 def participation_rollup(tables: SurveyTables) -> DataFrame:
     """Participation per survey by segment and tag, by segment, by tag and overall.
 
-    The distinct response count of a level without the tag would need a distinct
-    aggregate; instead the (response, tag) pairs are first folded to one row per
-    response (the pairs are still partitioned by response, so this adds no shuffle),
-    and every level is then a plain count.
+    All four levels come from one pass over the (response, tag) pairs. The pairs are
+    still partitioned by response after the link join, so a window over each
+    response's pairs needs no shuffle: it marks one pair per response and sums the
+    response's link rows. Levels without the tag count only marked pairs, so their
+    response counts are distinct without a distinct aggregate. Grouping sets then
+    aggregate every level map-side and shuffle once, instead of running the large
+    link join once per level.
     """
-    pairs = cell_pairs(tables)
-    per_response = pairs.groupBy(ORG, "survey_id", "segment_id", "response_id", "submitted").agg(
-        F.sum("copies").alias("links")
+    per_response = Window.partitionBy(ORG, "response_id")
+    pairs = cell_pairs(tables).select(
+        ORG, "survey_id", "segment_id", "filter_id", "submitted", "copies",
+        (F.col("filter_id") == F.min("filter_id").over(per_response)).alias("first_tag"),
+        F.sum("copies").over(per_response).alias("links"),
     )
-    none = F.lit(None).cast("long")
-
-    def level(df, name, keys, seg, flt, weight):
-        return df.groupBy(ORG, "survey_id", *keys).agg(
-            F.count(F.lit(1)).alias("responses"),
-            F.sum(F.col("submitted") * F.col(weight)).cast("long").alias("submitted"),
-        ).select(
-            ORG, "survey_id", F.lit(name).alias("level"), seg.alias("segment_id"), flt.alias("filter_id"),
-            "responses", "submitted",
-        )
-
-    out = (
-        level(pairs, "segment_filter", ["segment_id", "filter_id"], F.col("segment_id"), F.col("filter_id"), "copies")
-        .unionByName(level(per_response, "segment", ["segment_id"], F.col("segment_id"), none, "links"))
-        .unionByName(level(pairs, "filter", ["filter_id"], none, F.col("filter_id"), "copies"))
-        .unionByName(level(per_response, "survey", [], none, none, "links"))
+    rolled = pairs.groupingSets(
+        [[ORG, "survey_id", "segment_id", "filter_id"], [ORG, "survey_id", "segment_id"],
+         [ORG, "survey_id", "filter_id"], [ORG, "survey_id"]],
+        ORG, "survey_id", "segment_id", "filter_id",
+    ).agg(
+        F.grouping("segment_id").alias("without_segment"),
+        F.grouping("filter_id").alias("without_tag"),
+        F.count(F.lit(1)).alias("pair_rows"),
+        F.sum(F.col("submitted") * F.col("copies")).alias("pair_submitted"),
+        F.count_if("first_tag").alias("response_rows"),
+        F.sum(F.when(F.col("first_tag"), F.col("submitted") * F.col("links"))).alias("response_submitted"),
+    )
+    with_tag = F.col("without_tag") == 0
+    with_segment = F.col("without_segment") == 0
+    out = rolled.select(
+        ORG, "survey_id",
+        F.when(with_segment & with_tag, F.lit("segment_filter"))
+        .when(with_segment, F.lit("segment"))
+        .when(with_tag, F.lit("filter"))
+        .otherwise(F.lit("survey")).alias("level"),
+        "segment_id", "filter_id",
+        F.when(with_tag, F.col("pair_rows")).otherwise(F.col("response_rows")).alias("responses"),
+        F.when(with_tag, F.col("pair_submitted")).otherwise(F.col("response_submitted")).cast("long").alias("submitted"),
     )
     return out.withColumn("participation_rate", ratio("submitted", "responses"))
 
