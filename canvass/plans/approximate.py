@@ -97,10 +97,12 @@ def approx_heavy_tags(tables: SurveyTables, min_share: float = 0.01) -> DataFram
 
     The per-tag count is an aggregate combined map-side (a hot tag costs one row per
     task), so it is computed exactly; the result has one row per tag that qualifies.
+    The total is summed from the per-tag counts, so both read the same shuffle and the
+    links are scanned once.
     """
     links = tables.filterships.where(F.col("source_type") == RESPONSE_SOURCE)
     per_tag = links.groupBy("filter_id").agg(F.count(F.lit(1)).alias("approx_links"))
-    total = links.agg(F.count(F.lit(1)).alias("_total")).withColumn("_one", F.lit(1))
+    total = per_tag.agg(F.sum("approx_links").alias("_total")).withColumn("_one", F.lit(1))
     shares = per_tag.withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one")
     return shares.where(F.col("approx_links") >= F.lit(min_share) * F.col("_total")).select(
         "filter_id", "approx_links", (F.col("approx_links") / F.col("_total")).alias("share")
