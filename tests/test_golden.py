@@ -6,7 +6,7 @@ from datetime import date
 import pytest
 
 from canvass.plans.distributions import answer_counts, answer_shares
-from canvass.plans.participation import survey_reminder_targets
+from canvass.plans.participation import participation_rollup, survey_reminder_targets
 from canvass.plans.reports import segment_report
 from tests.fixture import LINKS, RESPONSES, fixture_tables, ts
 
@@ -135,3 +135,32 @@ def test_reminder_targets(spark):
         row = got[key]
         assert row[:4] == (label, n, k, pending)
         assert _same(row[4], rate) and _same(row[5], survey_rate) and _same(row[6], survey_rate - rate)
+
+
+def test_participation_rollup_levels(spark):
+    got = {
+        (r.survey_id, r.level, r.segment_id, r.filter_id): (r.responses, r.submitted)
+        for r in participation_rollup(fixture_tables(spark)).collect()
+        if r.organization_id == 1 and r.survey_id in (101, 102)
+    }
+    # Survey 101: response 1 carries both tags, 2 and 3 only "Remote"; 4 has no segment
+    # and 5 only another tenant's tag, so neither is in the joined set. Survey 102:
+    # response 6 links to "Remote" twice, so its submission counts twice.
+    expected = {
+        (101, "segment_filter", 1, 1): (3, 2),
+        (101, "segment_filter", 1, 2): (1, 1),
+        (101, "segment", 1, None): (3, 3),
+        (101, "filter", None, 1): (3, 2),
+        (101, "filter", None, 2): (1, 1),
+        (101, "survey", None, None): (3, 3),
+        (102, "segment_filter", 2, 1): (1, 2),
+        (102, "segment_filter", 3, 2): (1, 0),
+        (102, "segment_filter", 1, 2): (1, 0),
+        (102, "segment", 2, None): (1, 2),
+        (102, "segment", 3, None): (1, 0),
+        (102, "segment", 1, None): (1, 0),
+        (102, "filter", None, 1): (1, 2),
+        (102, "filter", None, 2): (2, 0),
+        (102, "survey", None, None): (3, 2),
+    }
+    assert got == expected
