@@ -692,6 +692,42 @@ def run_survey_reminder_targets(spark: SparkSession, path: str) -> DataFrame:
     return survey_reminder_targets(read_parquet_tables(spark, path))
 
 
+def segment_participation_trend(tables: SurveyTables) -> DataFrame:
+    """Per organization, segment label and month of the survey date: surveys asked,
+    responses, submissions and participation rate, to see which departments disengage.
+
+    Responses must name a survey and a labelled segment of their own organization;
+    segment ids sharing a label count together (labels as stored). Counts are combined
+    map-side per (survey, segment id), so only ids cross the large shuffle; labels
+    attach to that aggregate, which is summed per survey and label and then per month.
+    """
+    rows = _matched(tables, ["created_at"]).where(F.col("segment_id").isNotNull())
+    # The month is the survey's, so keying on it does not split any group.
+    per_segment = rows.groupBy(ORG, "survey_id", month_start("created_at").alias("month"), "segment_id").agg(
+        F.count(F.lit(1)).alias("responses"),
+        F.sum("submitted").alias("submitted"),
+    )
+    labels = segment_labels(tables).where(F.col("segment_label").isNotNull())
+    labelled = lookup_join(per_segment, labels, [ORG, "segment_id"], broadcast=tables.broadcastable("segments"))
+    per_survey = labelled.groupBy(ORG, "segment_label", "survey_id", "month").agg(
+        F.sum("responses").alias("responses"),
+        F.sum("submitted").alias("submitted"),
+    )
+    return (
+        per_survey.groupBy(ORG, "segment_label", "month")
+        .agg(
+            F.count(F.lit(1)).alias("surveys"),
+            F.sum("responses").cast("long").alias("responses"),
+            F.sum("submitted").cast("long").alias("submitted"),
+        )
+        .withColumn("participation_rate", ratio("submitted", "responses"))
+    )
+
+
+def run_segment_participation_trend(spark: SparkSession, path: str) -> DataFrame:
+    return segment_participation_trend(read_parquet_tables(spark, path))
+
+
 # Reference SQL (DuckDB, over views named like the tables) for the tests.
 
 _MATCHED_SQL = """
@@ -1077,3 +1113,14 @@ SELECT g.organization_id, g.survey_id, g.kind, g.group_id, g.label,
 FROM grp g JOIN tot t USING (organization_id, survey_id)
 WHERE g.k * t.n < t.k * g.n
 """
+
+SEGMENT_PARTICIPATION_TREND_SQL = f"""
+WITH {_MATCHED_SQL}
+SELECT m.organization_id, sg.label AS segment_label, CAST(date_trunc('month', m.created_at) AS DATE) AS month,
+       CAST(COUNT(DISTINCT m.survey_id) AS BIGINT) AS surveys,
+       CAST(COUNT(*) AS BIGINT) AS responses, CAST(SUM(m.sub) AS BIGINT) AS submitted,
+       SUM(m.sub)::DOUBLE / COUNT(*) AS participation_rate
+FROM matched m JOIN segments sg ON sg.id = m.segment_id AND sg.organization_id = m.organization_id
+WHERE sg.label IS NOT NULL
+GROUP BY 1, 2, 3
+"""
