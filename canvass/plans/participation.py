@@ -728,6 +728,41 @@ def run_segment_participation_trend(spark: SparkSession, path: str) -> DataFrame
     return segment_participation_trend(read_parquet_tables(spark, path))
 
 
+def segment_score_trend(tables: SurveyTables) -> DataFrame:
+    """Per organization, segment label and month of the survey date: the report-style
+    Scale score (answer sum over submissions, drafts' answers included) across the
+    month's Scale surveys, to read beside the participation trend.
+
+    Responses must name a Scale survey and a labelled segment of their own
+    organization; segment ids sharing a label count together. Sums combine map-side
+    per (survey, segment id) before labels are attached.
+    """
+    rows = _segmented(tables, typed_responses(tables, SCALE), labelled_only=True)
+    # The month is the survey's, so keying on it does not split any group.
+    per_segment = rows.groupBy(ORG, "survey_id", F.trunc("survey_day", "month").alias("month"), "segment_id").agg(
+        F.count(F.lit(1)).alias("responses"),
+        F.sum("submitted").alias("submitted"),
+        F.sum("answer").alias("score_sum"),
+    )
+    labelled = lookup_join(per_segment, segment_labels(tables), [ORG, "segment_id"], broadcast=tables.broadcastable("segments"))
+    per_survey = labelled.groupBy(ORG, "segment_label", "survey_id", "month").agg(
+        F.sum("responses").alias("responses"),
+        F.sum("submitted").alias("submitted"),
+        F.sum("score_sum").alias("score_sum"),
+    )
+    out = per_survey.groupBy(ORG, "segment_label", "month").agg(
+        F.count(F.lit(1)).alias("surveys"),
+        F.sum("responses").cast("long").alias("responses"),
+        F.sum("submitted").cast("long").alias("submitted"),
+        F.coalesce(F.sum("score_sum"), F.lit(0)).cast("long").alias("score_sum"),
+    )
+    return out.withColumn("score", ratio("score_sum", "submitted"))
+
+
+def run_segment_score_trend(spark: SparkSession, path: str) -> DataFrame:
+    return segment_score_trend(read_parquet_tables(spark, path))
+
+
 # Reference SQL (DuckDB, over views named like the tables) for the tests.
 
 _MATCHED_SQL = """
@@ -1124,3 +1159,15 @@ FROM matched m JOIN segments sg ON sg.id = m.segment_id AND sg.organization_id =
 WHERE sg.label IS NOT NULL
 GROUP BY 1, 2, 3
 """
+
+SEGMENT_SCORE_TREND_SQL = f"""
+WITH {_MATCHED_SQL}
+SELECT m.organization_id, sg.label AS segment_label, CAST(date_trunc('month', m.created_at) AS DATE) AS month,
+       CAST(COUNT(DISTINCT m.survey_id) AS BIGINT) AS surveys,
+       CAST(COUNT(*) AS BIGINT) AS responses, CAST(SUM(m.sub) AS BIGINT) AS submitted,
+       CAST(COALESCE(SUM(m.a), 0) AS BIGINT) AS score_sum,
+       CASE WHEN SUM(m.sub) > 0 THEN COALESCE(SUM(m.a), 0)::DOUBLE / SUM(m.sub) END AS score
+FROM matched m JOIN segments sg ON sg.id = m.segment_id AND sg.organization_id = m.organization_id
+WHERE m.qtype = 'Question::ScaleQuestion' AND sg.label IS NOT NULL
+GROUP BY 1, 2, 3
+"""

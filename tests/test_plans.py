@@ -57,7 +57,7 @@ def test_repartitioned_input_gives_the_same_report(spark):
 SALTED_CASES = [
     "cell_totals", "cell_rates", "filter_participation", "segment_participation", "boolean_answer_counts",
     "scale_answers_by_filter", "survey_funnel", "response_tag_links", "report_coverage", "question_benchmark",
-    "survey_reminder_targets", "participation_rollup", "segment_participation_trend",
+    "survey_reminder_targets", "participation_rollup", "segment_participation_trend", "segment_score_trend",
 ]
 
 
