@@ -1,9 +1,11 @@
 """Connected components of a graph given as an edge DataFrame.
 
-Min-label propagation: every vertex starts with its own id as label and repeatedly
-takes the smallest label among its neighbours until nothing changes. Each round is a
-join and an aggregation; the labels are checkpointed every round so the lineage (and
-the plan) stays one round long however many rounds the graph needs.
+Two steps alternate until nothing changes. The first connects the larger neighbours of
+every vertex with the smallest vertex known in its neighbourhood, the second does so with
+the smaller ones (the large-star and small-star operations of Kiveris et al., 2014). Paths
+shorten to a fraction each time, so a chain of any length takes few rounds and every
+component ends as a star around its smallest vertex. The edges are written once a round,
+which keeps the plan one round long.
 """
 
 from __future__ import annotations
@@ -11,35 +13,44 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from canvass.session import checkpoint_root
+from canvass.session import materialise
 
 
-def connected_components(
-    vertices: DataFrame, edges: DataFrame, max_rounds: int = 100
-) -> DataFrame:
+def component_stars(edges: DataFrame) -> DataFrame:
+    """``vertex`` and ``component`` of every vertex that is joined to a smaller one.
+
+    ``edges`` has ``src`` and ``dst``; direction, repetition and loops do not matter.
+    ``component`` is the smallest vertex that can be reached. Vertices not returned are
+    the smallest of their component.
+    """
+    # Every edge points from its larger vertex to its smaller one.
+    edges = edges.where("src <> dst").select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
+    edges = materialise(edges.distinct(), "components")
+    before = None
+    while (state := _state(edges)) != before:
+        before = state
+        both = edges.union(edges.select("dst", "src"))
+        nearest = both.groupBy("src").agg(F.min("dst").alias("least")).select("src", F.least("src", "least").alias("least"))
+        edges = both.join(nearest, "src").where("dst > src").select(F.col("dst").alias("src"), F.col("least").alias("dst")).distinct()
+        nearest = edges.groupBy("src").agg(F.min("dst").alias("least"))
+        moved = edges.join(nearest, "src").where("dst <> least").select(F.col("dst").alias("src"), F.col("least").alias("dst"))
+        edges = materialise(moved.union(nearest).distinct(), "components")
+    return edges.select(F.col("src").alias("vertex"), F.col("dst").alias("component"))
+
+
+def _state(edges: DataFrame) -> tuple:
+    """The number of edges and a checksum over them."""
+    return tuple(edges.agg(F.count("src"), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))).first())
+
+
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Label each vertex with the smallest vertex id of its component.
 
     ``vertices`` has a ``vertex`` column, ``edges`` has ``src`` and ``dst`` (undirected;
     each edge given once is enough). Returns vertex, component.
     """
-    checkpoint_root(vertices.sparkSession)
-    both = edges.select("src", "dst").unionByName(
-        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    ).distinct().checkpoint()
-    labels = vertices.select("vertex", F.col("vertex").alias("component")).distinct().checkpoint()
-    for _ in range(max_rounds):
-        offers = both.join(labels.withColumnRenamed("vertex", "src"), "src").select(
-            F.col("dst").alias("vertex"), F.col("component").alias("offer")
-        )
-        updated = (
-            labels.join(offers.groupBy("vertex").agg(F.min("offer").alias("offer")), "vertex", "left")
-            .select("vertex", F.least("component", F.coalesce("offer", "component")).alias("component"))
-            .checkpoint()
-        )
-        changed = updated.join(labels.withColumnRenamed("component", "_old"), "vertex").where(
-            F.col("component") != F.col("_old")
-        ).limit(1).count()
-        labels = updated
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+    return (
+        vertices.select("vertex").distinct()
+        .join(component_stars(edges), "vertex", "left")
+        .select("vertex", F.coalesce("component", "vertex").alias("component"))
+    )
