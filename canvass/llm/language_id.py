@@ -126,6 +126,17 @@ def identify_languages(docs: DataFrame, prototypes: dict[str, np.ndarray]) -> Da
     return docs.select("doc_id", "text").mapInArrow(predict, "doc_id bigint, lang_pred string, score double")
 
 
+def drop_undetermined(docs: DataFrame, prototypes: dict[str, np.ndarray]) -> DataFrame:
+    """The rows of ``docs``, unchanged, whose text has a language other than ``und``."""
+    names = sorted(prototypes)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in steps(batches):
+            yield batch.filter(pa.array(text_vectors(batch["text"].to_pylist()).any(axis=1) & bool(names)))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def held_out() -> F.Column:
     """True for the fifth of the documents that prototypes never learn from."""
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
