@@ -62,7 +62,7 @@ def find_splitters(rows: DataFrame, key: str, targets: list[int], total: int, to
             low, low_bytes, high, high_bytes = ranges[i]
             known = {low: low_bytes, high: high_bytes} | {p: b for p, b in below.items() if low < p < high}
             nearest = min(known, key=lambda p: (abs(known[p] - target), p))
-            low = max(p for p, b in known.items() if b <= target)
+            low = max(p for p, b in known.items() if b <= target and p < BEYOND)
             high = min(p for p, b in known.items() if p > low)
             ranges[i] = (low, known[low], high, known[high])
             if abs(known[nearest] - target) <= tolerance and nearest != BEYOND:
@@ -73,7 +73,7 @@ def find_splitters(rows: DataFrame, key: str, targets: list[int], total: int, to
 
 
 def shard_ends(rows: DataFrame, n_shards: int, tolerance: float) -> list[tuple[int, int]]:
-    """The first (``text_key``, ``doc_id``) of every shard but the first.
+    """The first (``_text_key``, ``_order``) of every shard but the first.
 
     A group of equal texts stays in one shard where the tolerance allows it; a larger one
     is divided by ``doc_id``.
@@ -82,12 +82,12 @@ def shard_ends(rows: DataFrame, n_shards: int, tolerance: float) -> list[tuple[i
     targets = [total * i // n_shards for i in range(1, n_shards)]
     slack = tolerance * total / n_shards
     ends = []
-    by_text = find_splitters(rows, "text_key", targets, total, slack)
+    by_text = find_splitters(rows, "_text_key", targets, total, slack)
     for key in sorted({k for (k, below), t in zip(by_text, targets, strict=True) if abs(below - t) > slack}):
-        group = rows.where(F.col("text_key") == F.lit(key))
+        group = rows.where(F.col("_text_key") == F.lit(key))
         inside = [t - below for (k, below), t in zip(by_text, targets, strict=True) if k == key and abs(below - t) > slack]
         size = group.agg(F.sum("size").alias("size")).first().size
-        ends += [(key, doc_id) for doc_id, _ in find_splitters(group, "doc_id", inside, size, slack)]
+        ends += [(key, doc_id) for doc_id, _ in find_splitters(group, "_order", inside, size, slack)]
     ends += [(k, LEAST) for (k, below), t in zip(by_text, targets, strict=True) if abs(below - t) <= slack]
     return sorted(ends)
 
@@ -103,7 +103,7 @@ def shard_documents(docs: DataFrame, n_shards: int = N_SHARDS, tolerance: float
     """
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1
     rows = docs.withColumns({"size": size, "_text_key": F.xxhash64("text"), "_order": F.coalesce("doc_id", F.lit(LEAST))})
-    keys = materialise(rows.select(F.col("_text_key").alias("text_key"), F.col("_order").alias("doc_id"), "size"), "shard_keys")
+    keys = materialise(rows.select("_text_key", "_order", "size"), "shard_keys")
 
     def reached(end: tuple[int, int]) -> Column:
         key, doc_id = map(F.lit, end)
@@ -111,14 +111,15 @@ def shard_documents(docs: DataFrame, n_shards: int = N_SHARDS, tolerance: float
 
     shard = sum((reached(end) for end in shard_ends(keys, n_shards, tolerance)), F.lit(0))
     parts = 1 + keys.count() // (n_shards * SLOT_ROWS)
-    placed = rows.withColumns({"shard": shard, "_part": F.pmod(F.xxhash64("_order"), F.lit(parts)).cast("int")})
-    counts = placed.groupBy("shard", "_part").agg(F.count(F.lit(1)).alias("n"))
+    place = {"shard": shard, "_part": F.pmod(F.xxhash64("_order"), F.lit(parts)).cast("int")}
+    counts = keys.withColumns(place).groupBy("shard", "_part").agg(F.count(F.lit(1)).alias("n"))
     before = Window.partitionBy("shard").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     starts = counts.select(F.col("shard").alias("_shard"), F.col("_part").alias("_of"), F.coalesce(F.sum("n").over(before), F.lit(0)).alias("_start"))
-    place = F.row_number().over(Window.partitionBy("shard", "_part").orderBy("_order", "_text_key"))
+    number = F.row_number().over(Window.partitionBy("shard", "_part").orderBy("_order", "_text_key"))
     # One row for each part of a shard, so the broadcast grows with the tasks, not the rows.
     return (
-        placed.withColumn("slot", place)
+        rows.withColumns(place)
+        .withColumn("slot", number)
         .join(F.broadcast(starts), (F.col("shard") == F.col("_shard")) & (F.col("_part") == F.col("_of")))
         .withColumn("slot", F.col("_start") + F.col("slot") - 1)
         .drop("_text_key", "_order", "_part", "_shard", "_of", "_start")

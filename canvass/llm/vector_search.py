@@ -54,7 +54,8 @@ class Forest:
         with it: the bits are shortened together until the trees hold at least ``share``
         times as many vectors as the block."""
         hashes = self.hashes(queries)
-        wanted = max(NEIGHBOURS + 1, share * len(self.vectors))
+        # Even if all trees hold the same vectors, those are enough.
+        wanted = max(len(self.planes) * (NEIGHBOURS + 1), share * len(self.vectors))
         first, last = np.zeros((2, len(self.planes), len(queries)), np.int64)
         left = np.ones(len(queries), bool)
         for free_bits in range(BITS + 1):
