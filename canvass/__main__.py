@@ -1,7 +1,7 @@
 """Command line: run the report jobs or any query over a folder of parquet tables.
 
-    python -m canvass weekly  --tables DIR --organization 10007 --out DIR
-    python -m canvass export  --tables DIR --out DIR [--organization ID ...]
+    python -m canvass weekly  --tables DIR_OR_JDBC_URL --organization 10007 --out DIR
+    python -m canvass export  --tables DIR_OR_JDBC_URL --out DIR [--organization ID ...]
     python -m canvass load    --source DIR_OR_JDBC_URL --format parquet|csv|jdbc --out DIR
     python -m canvass query   NAME --tables DIR --out DIR      (writes parquet)
     python -m canvass list
@@ -28,7 +28,7 @@ from canvass.plans import (
 )
 from canvass.session import build_session
 from canvass.sources.load import survey_tables_load
-from canvass.sources.tables import read_parquet_tables
+from canvass.sources.tables import read_jdbc_tables, read_parquet_tables
 
 MODULES = (reports, distributions, participation, quality, jobs, incremental, approximate, tags, models)
 
@@ -43,16 +43,26 @@ def query_functions() -> dict:
     return found
 
 
+def read_tables(spark, source: str, driver: str | None, organizations: list[int] | None):
+    """The tables of a parquet folder or, for a JDBC URL, of a database, from which only
+    the given organizations are read."""
+    if not source.startswith("jdbc:"):
+        return read_parquet_tables(spark, source)
+    return read_jdbc_tables(spark, source, {"driver": driver} if driver else None, organizations=organizations)
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="canvass", description=__doc__.split("\n")[0])
     sub = parser.add_subparsers(dest="command", required=True)
     weekly = sub.add_parser("weekly", help="write one organization's five report files")
-    weekly.add_argument("--tables", required=True)
+    weekly.add_argument("--tables", required=True, help="folder of parquet tables, or a JDBC URL")
+    weekly.add_argument("--jdbc-driver")
     weekly.add_argument("--organization", type=int, required=True)
     weekly.add_argument("--out", required=True)
     weekly.add_argument("--zero-division", choices=["inf", "null"], default="inf")
     export = sub.add_parser("export", help="write the five reports for every organization")
-    export.add_argument("--tables", required=True)
+    export.add_argument("--tables", required=True, help="folder of parquet tables, or a JDBC URL")
+    export.add_argument("--jdbc-driver")
     export.add_argument("--out", required=True)
     export.add_argument("--organization", type=int, action="append")
     load = sub.add_parser("load", help="validate the seven tables into a typed snapshot")
@@ -72,12 +82,13 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     spark = build_session()
     if args.command == "weekly":
-        tables = read_parquet_tables(spark, args.tables)
+        tables = read_tables(spark, args.tables, args.jdbc_driver, [args.organization])
         rows = jobs.organization_report_run(tables, args.organization, args.out, args.zero_division)
         print(f"report rows: {rows.count()}")
     elif args.command == "export":
-        manifest = jobs.all_organizations_export(read_parquet_tables(spark, args.tables), args.out, args.organization)
-        manifest.orderBy("organization_id", "report").show(1000, truncate=False)
+        manifest = jobs.all_organizations_export(read_tables(spark, args.tables, args.jdbc_driver, args.organization), args.out, args.organization)
+        for row in manifest.orderBy("organization_id", "report").toLocalIterator():
+            print(*row, sep="\t")
     elif args.command == "load":
         props = {"driver": args.jdbc_driver} if args.jdbc_driver else None
         survey_tables_load(spark, args.source, args.out, args.format, props).show(truncate=False)

@@ -76,8 +76,10 @@ def cell_score(score_sum: str | Column, submitted: str | Column, zero_division:
 
 
 def normalize_label(label: str | Column) -> Column:
-    """Label with surrounding white space removed and case folded (Unicode-aware)."""
-    return F.lower(F.regexp_replace(col(label), r"(?U)^\s+|\s+$", ""))
+    """Label with surrounding white space removed and case folded (Unicode-aware: by way
+    of upper case, so that a sharp s equals a double one)."""
+    # The optimizer drops an upper() that stands directly within a lower().
+    return F.lower(F.regexp_replace(F.upper(col(label)), r"(?U)^\s+|\s+$", ""))
 
 
 def wall_clock(moment) -> Column:

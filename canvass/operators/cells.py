@@ -29,27 +29,35 @@ from canvass.sources.tables import SurveyTables
 CELL_KEYS = [ORG, "survey_id", "filter_id", "segment_id"]
 
 
+def reportable(catalog: DataFrame) -> DataFrame:
+    """The surveys whose prompt, stored type and day are known."""
+    return catalog.where("prompt IS NOT NULL AND question_type_raw IS NOT NULL AND survey_day IS NOT NULL")
+
+
 def reportable_surveys(catalog: DataFrame) -> DataFrame:
-    """Surveys whose prompt, stored type and day are known (organization_id, survey_id)."""
-    return catalog.where(
-        F.col("prompt").isNotNull()
-        & F.col("question_type_raw").isNotNull()
-        & F.col("survey_day").isNotNull()
-    ).select(ORG, "survey_id")
+    """Their keys (organization_id, survey_id)."""
+    return reportable(catalog).select(ORG, "survey_id")
 
 
 def cell_pairs(
     tables: SurveyTables,
     catalog: DataFrame | None = None,
     surveys: DataFrame | None = None,
+    labelled: bool = True,
 ) -> DataFrame:
     """One row per (response, usable tag) of the report's joined set.
 
     Responses must name a reportable survey and a labelled segment of their own
     organization; tags must be labelled and of that organization. ``surveys`` (keys
     organization_id, survey_id) narrows the surveys further. Columns: organization_id,
-    survey_id, filter_id, segment_id, response_id, submitted, answer, copies.
+    survey_id, filter_id, segment_id, response_id, submitted, answer, copies. Without
+    ``labelled`` neither the survey's question nor the labels are looked at.
     """
+    facts = response_facts(tables).where(
+        F.col("survey_id").isNotNull() & F.col("segment_id").isNotNull()
+    )
+    if not labelled:
+        return tagged_pairs(tables, facts, ["survey_id", "segment_id"])
     if catalog is None:
         catalog = survey_catalog(tables)
     keep_surveys = reportable_surveys(catalog)
@@ -58,9 +66,6 @@ def cell_pairs(
     keep_segments = tables.segments.where(F.col("label").isNotNull()).select(
         F.col("id").alias("segment_id"), ORG
     )
-    facts = response_facts(tables).where(
-        F.col("survey_id").isNotNull() & F.col("segment_id").isNotNull()
-    )
     facts = lookup_join(
         facts, keep_surveys, [ORG, "survey_id"], "left_semi",
         broadcast=tables.broadcastable("surveys"), salt_by="response_id",
@@ -143,18 +148,29 @@ def labelled_cells(
     """Cell totals with stored type and labels attached after aggregation, plus the
     cell's participation rate and score (``cell_score``, Scale cells only).
 
-    With ``survey_info`` the prompt, day and decoded type are attached too; callers
+    With ``survey_info`` the day and decoded type are attached too; callers
     that shuffle the cells again (the label-pair window) attach them afterwards with
     ``with_survey_info`` so prompts do not travel through that shuffle.
     """
     if catalog is None:
         catalog = survey_catalog(tables)
-    cells = cell_totals(tables, catalog, surveys)
-    cols = ["question_type_raw"] + (["prompt", "survey_day", "question_type"] if survey_info else [])
-    info = catalog.select(ORG, "survey_id", *cols)
+    return label_cells(tables, cell_totals(tables, catalog, surveys), zero_division, catalog, survey_info)
+
+
+def label_cells(
+    tables: SurveyTables, cells: DataFrame, zero_division: str, catalog: DataFrame, survey_info: bool = False
+) -> DataFrame:
+    """Cell totals with the type and labels that the tables hold now, and their rates.
+
+    Cells of a survey without question, or of a tag or segment without label, are left
+    out, as in the report.
+    """
+    cols = ["question_type_raw"] + (["survey_day", "question_type"] if survey_info else [])
+    info = reportable(catalog).select(ORG, "survey_id", *cols)
+    tags, segments = filter_labels(tables).where("filter_label IS NOT NULL"), segment_labels(tables).where("segment_label IS NOT NULL")
     cells = lookup_join(cells, info, [ORG, "survey_id"], broadcast=tables.broadcastable("surveys"))
-    cells = lookup_join(cells, filter_labels(tables), [ORG, "filter_id"], broadcast=tables.broadcastable("filters"))
-    cells = lookup_join(cells, segment_labels(tables), [ORG, "segment_id"], broadcast=tables.broadcastable("segments"))
+    cells = lookup_join(cells, tags, [ORG, "filter_id"], broadcast=tables.broadcastable("filters"))
+    cells = lookup_join(cells, segments, [ORG, "segment_id"], broadcast=tables.broadcastable("segments"))
     is_scale = F.col("question_type_raw") == F.lit(SCALE)
     return cells.withColumn("participation_rate", ratio("submitted", "responses")).withColumn(
         "cell_score", F.when(is_scale, cell_score("score_sum", "submitted", zero_division))
@@ -177,6 +193,11 @@ def with_label_pair_score(cells: DataFrame, label_cols: tuple[str, str] = ("segm
 
 
 def with_survey_info(tables: SurveyTables, cells: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Attach prompt, survey_day and the decoded question_type to cell rows."""
-    info = catalog.select(ORG, "survey_id", "prompt", "survey_day", "question_type")
-    return lookup_join(cells, info, [ORG, "survey_id"], broadcast=tables.broadcastable("surveys"))
+    """Attach prompt, survey_day and the decoded question_type to cell rows.
+
+    The prompt is looked up by question, so that one asked in many surveys is sent once.
+    """
+    info = catalog.select(ORG, "survey_id", "question_id", "survey_day", "question_type")
+    prompts = tables.questions.select(F.col("id").alias("question_id"), "prompt")
+    cells = lookup_join(cells, info, [ORG, "survey_id"], broadcast=tables.broadcastable("surveys"))
+    return lookup_join(cells, prompts, "question_id", "left", broadcast=tables.broadcastable("questions")).drop("question_id")

@@ -1,7 +1,6 @@
 """Approximate answers for dashboards and capacity planning.
 
-These trade exactness for work: cell sizes from HyperLogLog sketches instead of a
-distinct aggregation, quantiles from Spark's percentile sketch, participation from a
+These trade exactness for work where that pays: quantiles from Spark's percentile sketch, participation from a
 sample. The sample is drawn with a hash of the response id, not a random generator,
 so a task recomputed after an executor loss keeps the same rows.
 """
@@ -12,39 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canvass.functions.expressions import RESPONSE_SOURCE, SCALE, ratio
-from canvass.operators.cells import CELL_KEYS, reportable_surveys
-from canvass.operators.joins import lookup_join
-from canvass.operators.model import ORG, response_facts, response_links, survey_catalog
+from canvass.operators.cells import CELL_KEYS, cell_totals
+from canvass.operators.model import ORG
 from canvass.plans.distributions import typed_responses
 from canvass.sources.tables import SurveyTables, read_parquet_tables
 
-# Relative standard deviation of the distinct-count sketches (about 1.5%, so 95% of
-# estimates fall within about 3%).
-CELL_SKETCH_RSD = 0.015
 
+def approx_cell_responses(tables: SurveyTables) -> DataFrame:
+    """Distinct responses and submissions per report cell.
 
-def approx_cell_responses(tables: SurveyTables, rsd: float = CELL_SKETCH_RSD) -> DataFrame:
-    """Estimated distinct responses per report cell, with exact submissions.
-
-    The joined link rows go straight into per-cell sketches (merged map-side), without
-    collapsing repeated links first.
+    Counted exactly: repeated links collapse within the join's own partitioning, which
+    costs less than merging a sketch of several kilobytes for each cell and task.
     """
-    catalog = survey_catalog(tables)
-    facts = response_facts(tables).where(F.col("survey_id").isNotNull() & F.col("segment_id").isNotNull())
-    facts = lookup_join(
-        facts, reportable_surveys(catalog), [ORG, "survey_id"], "left_semi",
-        broadcast=tables.broadcastable("surveys"), salt_by="response_id",
-    )
-    segments = tables.segments.where(F.col("label").isNotNull()).select(F.col("id").alias("segment_id"), ORG)
-    facts = lookup_join(
-        facts, segments, [ORG, "segment_id"], "left_semi",
-        broadcast=tables.broadcastable("segments"), salt_by="response_id",
-    )
-    joined = response_links(tables, require_label=True).join(facts, ["response_id", ORG])
-    return joined.groupBy(*CELL_KEYS).agg(
-        F.approx_count_distinct("response_id", rsd).alias("approx_responses"),
-        F.sum("submitted").cast("long").alias("submitted"),
-    )
+    return cell_totals(tables).select(*CELL_KEYS, F.col("responses").alias("approx_responses"), "submitted")
 
 
 def run_approx_cell_responses(spark: SparkSession, path: str) -> DataFrame:
@@ -76,7 +55,7 @@ def in_sample(key: str, fraction: float, seed: int = 42):
     return bucket < F.lit(int(fraction * (1 << 30)))
 
 
-def approx_survey_participation(tables: SurveyTables, fraction: float = 0.01, seed: int = 42) -> DataFrame:
+def approx_survey_participation(tables: SurveyTables, fraction: float = 0.1, seed: int = 42) -> DataFrame:
     """Participation per survey estimated from a hash sample of responses; every
     survey of the table gets a row, with a null estimate when none was sampled."""
     rows = tables.responses.where(F.col("survey_id").isNotNull())

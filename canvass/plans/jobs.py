@@ -28,6 +28,7 @@ from canvass.session import checkpoint_root, materialise
 from canvass.sinks.csv_reports import (
     DISTRIBUTION_FILES,
     REPORT_ORDER,
+    clear_organizations,
     distribution_file_frame,
     report_file_frame,
     write_csv,
@@ -70,11 +71,11 @@ def organization_report_run(
     out = out_dir.rstrip("/")
     orgs = [organization_id]
     report = _materialise(segment_report(tables, orgs, zero_division))
-    write_csv(report_file_frame(report), f"{out}/report.csv", single_file=True)
+    write_csv(report_file_frame(report), f"{out}/report.csv")
     frames = _distributions(tables, orgs)
     for name, kind, measure in DISTRIBUTION_FILES:
         frame = frames[f"{kind}_{'counts' if measure == 'count' else 'shares'}"]
-        write_csv(distribution_file_frame(frame, kind, measure), f"{out}/{name}.csv", single_file=True)
+        write_csv(distribution_file_frame(frame, kind, measure), f"{out}/{name}.csv")
     return report
 
 
@@ -95,10 +96,11 @@ def all_organizations_export(
     organization and report with the number of data rows written.
 
     Only the organizations written are replaced; the others' folders stay as they
-    were.
+    were. An organization asked for by id that has no rows gets files with only a header.
     """
     out = out_dir.rstrip("/")
     wanted = list(reports)
+    organizations = None if organizations is None else list(organizations)
     frames = _distributions(tables, organizations) if set(wanted) - {"segment_report"} else {}
     if "segment_report" in wanted:
         frames["segment_report"] = _materialise(segment_report(tables, organizations))
@@ -107,6 +109,8 @@ def all_organizations_export(
         done = frames[name]
         order = REPORT_ORDER if name == "segment_report" else ["survey_id"]
         write_partitioned_by_organization(done, f"{out}/{name}", order)
+        if organizations is not None:
+            clear_organizations(done, f"{out}/{name}", organizations)
         counts = done.groupBy(ORG).agg(F.count(F.lit(1)).alias("rows_written")).select(
             ORG, F.lit(name).alias("report"), "rows_written"
         )

@@ -176,13 +176,13 @@ def fit_risk_model(training: DataFrame, reg: float = 0.01, iterations: int = 30)
 
 
 def nonresponse_risk_model(tables: SurveyTables, split: date = date(2020, 10, 1)) -> DataFrame:
-    """Train on responses of surveys asked before ``split`` and score the open
-    (unsubmitted) responses of later surveys: response_id, organization_id,
+    """Train on responses of surveys asked before ``split`` and score all open
+    (unsubmitted) responses: response_id, organization_id,
     survey_id, risk (probability the response stays unsubmitted)."""
     rows = risk_features(tables)
     before = F.to_date("created_at") < F.lit(split)
     model = fit_risk_model(rows.where(before))
-    open_rows = rows.where(~before & (F.col("label") == 1.0))
+    open_rows = rows.where(F.col("label") == 1.0)
     scored = model.transform(open_rows)
     risk = vector_to_array("probability")[1]
     return scored.select("response_id", ORG, "survey_id", risk.alias("risk"))

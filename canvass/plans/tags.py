@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from canvass.operators.components import connected_components
 from canvass.operators.model import ORG
 from canvass.plans.quality import distinct_response_links
+from canvass.session import materialise
 from canvass.sources.tables import SurveyTables, read_parquet_tables
 
 
@@ -30,7 +31,7 @@ def tag_cooccurrence_groups(tables: SurveyTables, min_shared: int = 20) -> DataF
     organization's responses adds no hot key. Pair counts combine map-side before the
     shuffle on (organization, tag pair).
     """
-    links = distinct_response_links(tables).select("response_id", "filter_id", ORG)
+    links = materialise(distinct_response_links(tables).select("response_id", "filter_id", ORG), "tag_links")
     tag_sizes = links.groupBy(ORG, "filter_id").agg(F.count(F.lit(1)).alias("carriers"))
     frequent = tag_sizes.where(F.col("carriers") >= min_shared).select(ORG, "filter_id")
     candidates = links.join(F.broadcast(frequent) if tables.broadcastable("filters") else frequent, [ORG, "filter_id"], "left_semi")

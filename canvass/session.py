@@ -7,7 +7,10 @@ shared file system path (HDFS, S3, ...) on a real cluster.
 
 from __future__ import annotations
 
+import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -47,6 +50,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     Reads ``spark.checkpoint.dir`` (or a directory already set on the context). When
     neither is set, a folder under the SQL warehouse directory is used and registered
     as the checkpoint directory, so ``DataFrame.checkpoint()`` works too.
+
+    On a cluster a local folder under the warehouse is refused: each executor would write
+    to its own disk.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -54,6 +60,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         if current:
             return current.rsplit("/", 1)[0]
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        if not re.match(r"local(\[|$)", spark.sparkContext.master) and re.match(r"file:|/|[^:]*$", warehouse):
+            raise ValueError(f"set spark.checkpoint.dir to a folder that all executors share; {warehouse} is local")
         root = warehouse.rstrip("/") + "/_canvass_checkpoints"
         spark.sparkContext.setCheckpointDir(root)
     elif not spark.sparkContext.getCheckpointDir():
@@ -75,3 +83,17 @@ def materialise(df: DataFrame, job: str) -> DataFrame:
     path = new_run_folder(spark, job)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def working_copy(df: DataFrame, job: str) -> Iterator[DataFrame]:
+    """Like :func:`materialise`, for a table that is read only within the ``with`` block:
+    its folder, made here, is removed at the end."""
+    spark = df.sparkSession
+    path = new_run_folder(spark, job)
+    df.write.parquet(path)
+    try:
+        yield spark.read.schema(df.schema).parquet(path)
+    finally:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)

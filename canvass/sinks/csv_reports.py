@@ -8,6 +8,8 @@ should parse values rather than compare bytes.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -47,28 +49,26 @@ DISTRIBUTION_FILES = [
 ]
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """Overwrite ``path`` with ``df`` as CSV (one file when ``single_file``)."""
-    if single_file:
-        df = df.coalesce(1)
+def write_csv(df: DataFrame, path: str) -> None:
+    """Overwrite ``path`` with ``df`` as CSV."""
     df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
 def report_file_frame(report: DataFrame) -> DataFrame:
     """The segment report as the weekly file shows it: display headers, ordered by
-    survey, tag and segment id."""
-    ordered = report.orderBy(*REPORT_ORDER)
+    survey, tag and segment id in one partition (one organization's aggregated cells)."""
+    ordered = report.repartition(1).sortWithinPartitions(*REPORT_ORDER)
     return ordered.select([F.col(c).alias(h) for c, h in REPORT_HEADERS])
 
 
 def distribution_file_frame(df: DataFrame, kind: str, measure: str) -> DataFrame:
     """A distribution as the weekly file shows it: date, one column per value, then the
-    null bucket named ``nan``, ordered by survey id."""
+    null bucket named ``nan``, ordered by survey id in one partition."""
     values = BOOLEAN_VALUES if kind == "boolean" else SCALE_VALUES
     cols = [F.col("survey_day").alias("date")]
     cols += [F.col(f"{measure}_{v}").alias(str(v)) for v in values]
     cols.append(F.col(f"{measure}_null").alias("nan"))
-    return df.orderBy("survey_id").select(cols)
+    return df.repartition(1).sortWithinPartitions("survey_id").select(cols)
 
 
 def write_partitioned_by_organization(df: DataFrame, path: str, order: list[str]) -> None:
@@ -94,3 +94,11 @@ def write_partitioned_by_organization(df: DataFrame, path: str, order: list[str]
         )
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+
+
+def clear_organizations(df: DataFrame, path: str, organizations: Iterable[int]) -> None:
+    """Leave a file with only the header in the folders of the given organizations that
+    have no row in ``df``, so that none keeps the rows of an earlier run."""
+    present = {r[0] for r in df.where(F.col(ORG).isin(list(organizations))).select(ORG).distinct().collect()}
+    for organization in sorted(set(organizations) - present):
+        write_csv(df.drop(ORG).limit(0).repartition(1), f"{path}/{ORG}={organization}")

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from canvass.session import new_run_folder
+from canvass.session import materialise, new_run_folder
 from canvass.sources.schemas import SCHEMAS, SPLIT_COLUMN, TABLE_NAMES
 
 
@@ -29,12 +29,15 @@ def read_source(
     fmt: str = "parquet",
     jdbc_properties: dict[str, str] | None = None,
     jdbc_partitions: int = 8,
+    jdbc_relation: str | None = None,
 ) -> DataFrame:
     """Read one table as stored (no casts). ``source`` is a folder holding
     ``<name>.parquet`` / ``<name>.csv`` files, or a JDBC URL.
 
     JDBC reads of large tables are split into ``jdbc_partitions`` range reads on the
-    key column, between its minimum and maximum.
+    key column, between its minimum and maximum. ``jdbc_relation`` is a subquery to read
+    in place of the whole table. CSV texts may hold quotes, commas and line ends, quoted
+    the way the report files are.
     """
     if fmt == "parquet":
         return spark.read.parquet(f"{source.rstrip('/')}/{name}.parquet")
@@ -42,22 +45,25 @@ def read_source(
         return (
             spark.read.option("header", "true")
             .option("inferSchema", "false")
+            .option("encoding", "UTF-8")
+            .option("escape", '"')
+            .option("multiLine", "true")
             .option("ignoreLeadingWhiteSpace", "false")
             .option("ignoreTrailingWhiteSpace", "false")
             .csv(f"{source.rstrip('/')}/{name}.csv")
         )
     if fmt == "jdbc":
         props = {"preferTimestampNTZ": "true", **(jdbc_properties or {})}
-        key = SPLIT_COLUMN[name]
+        key, relation = SPLIT_COLUMN[name], jdbc_relation or name
         bounds = (
             spark.read.options(**props)
-            .jdbc(source, f"(SELECT MIN({key}) AS lo, MAX({key}) AS hi FROM {name}) b")
+            .jdbc(source, f"(SELECT MIN({key}) AS lo, MAX({key}) AS hi FROM {relation}) b")
             .first()
         )
         if bounds is None or bounds[0] is None or jdbc_partitions <= 1:
-            return spark.read.options(**props).jdbc(source, name)
+            return spark.read.options(**props).jdbc(source, relation)
         return spark.read.options(**props).jdbc(
-            source, name, column=key, lowerBound=int(bounds[0]),
+            source, relation, column=key, lowerBound=int(bounds[0]),
             upperBound=int(bounds[1]) + 1, numPartitions=jdbc_partitions,
         )
     raise ValueError(f"unknown format {fmt!r}")
@@ -107,7 +113,8 @@ def survey_tables_load(
     counts = None
     for name in TABLE_NAMES:
         raw = read_source(spark, name, source, fmt, jdbc_properties, jdbc_partitions)
-        checked = validate(raw, name)
+        # The source is read once; both outputs come from the same staged rows.
+        checked = materialise(validate(raw, name), "load")
         good = checked.where(F.col("_reason").isNull()).drop("_reason", "_raw")
         bad = checked.where(F.col("_reason").isNotNull()).select(
             F.lit(name).alias("table_name"), F.col("_reason").alias("reason"), F.col("_raw").alias("raw_values")

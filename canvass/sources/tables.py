@@ -6,8 +6,9 @@ from collections.abc import Iterable
 from dataclasses import dataclass, field, replace
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from canvass.sources.load import read_source
 from canvass.sources.schemas import DIMENSIONS, SCHEMAS, TABLE_NAMES
@@ -17,6 +18,8 @@ from canvass.sources.schemas import DIMENSIONS, SCHEMAS, TABLE_NAMES
 # joins switch to a salted shuffle join (see canvass.operators.joins).
 BROADCAST_MAX_ROWS_CONF = "canvass.broadcast.maxRows"
 DEFAULT_BROADCAST_MAX_ROWS = 1_000_000
+# Prompts may be long, so the texts of a broadcast dimension are bounded as well.
+BROADCAST_MAX_TEXT_BYTES = 256 << 20
 
 
 @dataclass
@@ -31,6 +34,7 @@ class SurveyTables:
     responses: DataFrame
     filterships: DataFrame
     _rows: dict[str, int] = field(default_factory=dict, repr=False, compare=False)
+    _text_bytes: dict[str, int] = field(default_factory=dict, repr=False, compare=False)
 
     @property
     def spark(self) -> SparkSession:
@@ -43,30 +47,37 @@ class SurveyTables:
         """Exact row count of a table, counted once per object.
 
         The first request for a dimension counts all dimensions not yet counted in one
-        job (a union of row-count-only scans).
+        job, which also adds up the bytes of their texts.
         """
         if name not in self._rows:
             names = [n for n in DIMENSIONS if n not in self._rows] if name in DIMENSIONS else [name]
-            parts = [self.table(n).select(F.lit(n).alias("_table")) for n in names]
-            union = reduce(DataFrame.unionByName, parts)
-            counted = {r["_table"]: r["n"] for r in union.groupBy("_table").agg(F.count(F.lit(1)).alias("n")).collect()}
+            parts = [self.table(n).select(F.lit(n).alias("_table"), self._text_size(n).alias("_text")) for n in names]
+            sizes = reduce(DataFrame.unionByName, parts).groupBy("_table").agg(F.count(F.lit(1)).alias("n"), F.sum("_text").alias("text"))
+            counted = {r["_table"]: r for r in sizes.collect()}
             for n in names:
-                self._rows[n] = int(counted.get(n, 0))
+                self._rows[n] = counted[n].n if n in counted else 0
+                self._text_bytes[n] = counted[n].text if n in counted else 0
         return self._rows[name]
 
+    def _text_size(self, name: str) -> Column:
+        """Bytes of a dimension row's texts."""
+        texts = [f.name for f in self.table(name).schema.fields if isinstance(f.dataType, StringType)] if name in DIMENSIONS else []
+        return sum((F.coalesce(F.octet_length(c), F.lit(0)) for c in texts), F.lit(0)).cast("long")
+
     def broadcastable(self, name: str) -> bool:
-        """True when the table's counted size allows broadcasting it (or a subset of it)."""
+        """True when the table's counted rows and the bytes of its texts allow
+        broadcasting it (or a subset of it)."""
         if name not in DIMENSIONS:
             return False
         limit = int(
             self.spark.conf.get(BROADCAST_MAX_ROWS_CONF, str(DEFAULT_BROADCAST_MAX_ROWS))
         )
-        return self.rows(name) <= limit
+        return self.rows(name) <= limit and self._text_bytes[name] <= BROADCAST_MAX_TEXT_BYTES
 
     def with_tables(self, **frames: DataFrame) -> SurveyTables:
         """A copy with some tables replaced; counts of replaced tables are forgotten."""
-        kept = {k: v for k, v in self._rows.items() if k not in frames}
-        return replace(self, _rows=kept, **frames)
+        rows, text = ({k: v for k, v in sizes.items() if k not in frames} for sizes in (self._rows, self._text_bytes))
+        return replace(self, _rows=rows, _text_bytes=text, **frames)
 
     def for_organizations(self, organization_ids: Iterable[int] | None) -> SurveyTables:
         """Restrict the tenant tables to some organizations (None keeps all).
@@ -104,20 +115,28 @@ def read_jdbc_tables(
     properties: dict[str, str] | None = None,
     num_partitions: int = 8,
     split: Iterable[str] = ("responses", "filterships"),
+    organizations: Iterable[int] | None = None,
 ) -> SurveyTables:
     """Read the seven tables over JDBC and cast them to their declared schemas.
 
     The tables in ``split`` (the large ones) are read as ``num_partitions`` parallel
     range reads on their key column between its minimum and maximum; the others in one
     query. Timestamps are read as wall-clock TIMESTAMP_NTZ, and predicates on the
-    result (tenant, link type) are pushed into the queries.
+    result (tenant, link type) are pushed into the queries. With ``organizations``, the
+    database returns only the tag links of those organizations' tags, and the tenant
+    tables are restricted to them.
     """
     split = set(split)
+    ids = None if organizations is None else sorted({int(i) for i in organizations})
+    links_of = None
+    if ids is not None:
+        chosen = f"organization_id IN ({', '.join(map(str, ids))})" if ids else "1 = 0"
+        links_of = f"(SELECT * FROM filterships WHERE filter_id IN (SELECT id FROM filters WHERE {chosen})) links"
     frames = {}
     for name in TABLE_NAMES:
         parts = num_partitions if name in split else 1
-        df = read_source(spark, name, url, "jdbc", properties, parts)
+        df = read_source(spark, name, url, "jdbc", properties, parts, links_of if name == "filterships" else None)
         frames[name] = df.select(
             [F.col(f.name).cast(f.dataType).alias(f.name) for f in SCHEMAS[name].fields]
         )
-    return SurveyTables(**frames)
+    return SurveyTables(**frames).for_organizations(ids)

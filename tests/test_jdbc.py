@@ -48,3 +48,10 @@ def test_load_from_jdbc_writes_the_same_snapshot(spark):
     assert counts["responses"].rows_written == 15 and counts["filterships"].rows_written == 18
     loaded = read_parquet_tables(spark, snap)
     assert sorted(loaded.responses.collect()) == sorted(tables.responses.collect())
+
+
+def test_only_the_links_of_one_organization_are_read(spark):
+    tables = fixture_tables(spark)
+    jdbc = read_jdbc_tables(spark, _database(spark, tables), DRIVER, num_partitions=2, organizations=[2])
+    assert sorted(r.source_id for r in jdbc.filterships.collect()) == [5, 15]
+    assert sorted(segment_report(jdbc).collect()) == sorted(segment_report(tables, [2]).collect())

@@ -118,6 +118,28 @@ def test_load_quarantines_unreadable_rows(spark):
     assert loaded.filterships.count() == tables.filterships.count()
 
 
+def test_texts_survive_writing_and_loading(spark):
+    src, snap = _scratch(), os.path.join(_scratch(), "snapshot")
+    # Made-up labels that CSV has to quote.
+    labels = ['Remote "hybrid", EU', "two\nlines", " spaces ", "Außendienst", '"', "a\\b"]
+    filters = spark.createDataFrame([(i, 1, label) for i, label in enumerate(labels)], SCHEMAS["filters"])
+    _write_csv_tables(spark, fixture_tables(spark).with_tables(filters=filters), src)
+    survey_tables_load(spark, src, snap, fmt="csv")
+    assert sorted(read_parquet_tables(spark, snap).filters.collect()) == sorted(filters.collect())
+
+
+def test_an_emptied_organization_keeps_no_old_rows(spark):
+    out = _scratch()
+    tables = fixture_tables(spark)
+    all_organizations_export(tables, out, [1, 2])
+    emptied = tables.with_tables(responses=tables.responses.where("organization_id <> 2"))
+    manifest = all_organizations_export(emptied, out, [1, 2])
+    assert {r.organization_id for r in manifest.collect()} == {1}
+    for name in ("segment_report", "scale_counts"):
+        (line,) = spark.read.text(f"{out}/{name}/organization_id=2").collect()
+        assert line.value.startswith("survey_id,")
+
+
 def test_load_fails_on_missing_column(spark):
     src = _scratch()
     _write_csv_tables(spark, fixture_tables(spark), src, drop=("segments", "label"))

@@ -1,8 +1,13 @@
 """Label normalisation and the session helpers."""
 
+import os
+from types import SimpleNamespace
+
+import pytest
+
 from canvass.plans.quality import label_variants
 from canvass.plans.reports import label_pair_scores
-from canvass.session import checkpoint_root, materialise, new_run_folder
+from canvass.session import checkpoint_root, materialise, new_run_folder, working_copy
 from tests.fixture import FILTERS, SEGMENTS, fixture_tables
 
 
@@ -29,6 +34,29 @@ def test_normalized_pair_scores_ignore_case_and_outer_spaces(spark):
     assert sorted(label_pair_scores(tables, normalize=True).collect()) == base
 
 
+def test_a_sharp_s_equals_a_double_one(spark):
+    segments = [(1, 1, "Außendienst"), (2, 1, "AUSSENDIENST")]
+    tables = fixture_tables(spark).with_tables(
+        segments=spark.createDataFrame(segments, "id BIGINT, organization_id BIGINT, label STRING")
+    )
+    assert [r.variants for r in label_variants(tables).collect() if r.kind == "segment"] == [2]
+
+
+def test_a_local_working_folder_is_refused_on_a_cluster():
+    context = SimpleNamespace(master="spark://host:7077", getCheckpointDir=lambda: None)
+    conf = {"spark.sql.warehouse.dir": "file:/home/user/spark-warehouse"}
+    session = SimpleNamespace(sparkContext=context, conf=SimpleNamespace(get=lambda key, default=None: conf.get(key, default)))
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        checkpoint_root(session)
+
+
+def test_a_working_copy_is_removed(spark):
+    with working_copy(spark.range(5), "test_copy") as copy:
+        assert copy.count() == 5
+        (folder,) = {os.path.dirname(f.removeprefix("file://")) for f in copy.inputFiles()}
+    assert not os.path.exists(folder)
+
+
 def test_run_folders_are_fresh_and_under_the_checkpoint_root(spark):
     root = checkpoint_root(spark)
     a, b = new_run_folder(spark, "job"), new_run_folder(spark, "job")
