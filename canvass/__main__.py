@@ -18,6 +18,7 @@ import sys
 from canvass.plans import (
     approximate,
     distributions,
+    forecast,
     incremental,
     jobs,
     models,
@@ -30,7 +31,7 @@ from canvass.session import build_session
 from canvass.sources.load import survey_tables_load
 from canvass.sources.tables import read_jdbc_tables, read_parquet_tables
 
-MODULES = (reports, distributions, participation, quality, jobs, incremental, approximate, tags, models)
+MODULES = (reports, distributions, participation, quality, jobs, incremental, approximate, tags, models, forecast)
 
 
 def query_functions() -> dict:

@@ -9,9 +9,11 @@ them aside so they can be inspected.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from canvass.functions.expressions import RESPONSE_SOURCE, normalize_label
 from canvass.operators.joins import lookup_join
@@ -49,50 +51,54 @@ def _lookup(df: DataFrame, dim: DataFrame, key: str, name: str, tables: SurveyTa
     return joined.withColumn(f"_{name}_found", F.coalesce(F.col(f"_{name}_found"), F.lit(False)))
 
 
+def _offending(rows: DataFrame, columns: list[str], **checks: Column) -> DataFrame:
+    """The rows that fail some of the checks, once for each (``check_name``)."""
+    failed = F.array_compact(F.array(*[F.when(failing, F.lit(name)) for name, failing in checks.items()]))
+    return rows.select(*columns, F.explode(failed).alias("check_name"))
+
+
 def integrity_violations(tables: SurveyTables) -> dict[str, DataFrame]:
-    """The offending rows of each check, as rows of the checked table (repeats kept)."""
+    """By table, the rows that fail a check (repeats kept). Each table is read once and
+    put to all its checks together."""
     s = _lookup(tables.surveys, tables.survey_templates, "survey_template_id", "survey_templates", tables, org=False)
     t = _lookup(tables.survey_templates, tables.questions, "question_id", "questions", tables, org=False)
     r = _lookup(tables.responses, tables.surveys, "survey_id", "surveys", tables, salt_by="id")
     r = _lookup(r, tables.segments, "segment_id", "segments", tables, salt_by="id")
     links = _lookup(tables.filterships, tables.filters, "filter_id", "filters", tables, salt_by="source_id")
-    response_orgs = tables.responses.select(F.col("id").alias("source_id"), F.col(ORG).alias("_response_org"))
-    response_links = links.where(F.col("source_type") == RESPONSE_SOURCE).join(response_orgs, "source_id")
-
-    survey_cols, template_cols = tables.surveys.columns, tables.survey_templates.columns
-    response_cols, link_cols = tables.responses.columns, tables.filterships.columns
+    responses = tables.responses.select(F.col("id").alias("_id"), F.col(ORG).alias("_response_org"))
+    is_response = F.col("source_type") == RESPONSE_SOURCE
+    links = links.join(responses, is_response & (F.col("source_id") == F.col("_id")), "left")
     return {
-        "survey_no_template": s.where(~F.col("_survey_templates_found")).select(survey_cols),
-        "template_no_question": t.where(~F.col("_questions_found")).select(template_cols),
-        "question_no_type": tables.questions.where(F.col("type").isNull()),
-        "response_no_survey": r.where(~F.col("_surveys_found")).select(response_cols),
-        "response_foreign_survey": r.where(
-            F.col("_surveys_found") & _differs("_surveys_org", ORG)
-        ).select(response_cols),
-        "response_no_segment": r.where(~F.col("_segments_found")).select(response_cols),
-        "response_foreign_segment": r.where(
-            F.col("_segments_found") & _differs("_segments_org", ORG)
-        ).select(response_cols),
-        "link_no_filter": links.where(~F.col("_filters_found")).select(link_cols),
-        "link_foreign_filter": response_links.where(
-            F.col("_filters_found") & _differs("_filters_org", "_response_org")
-        ).select(link_cols),
+        "surveys": _offending(s, tables.surveys.columns, survey_no_template=~F.col("_survey_templates_found")),
+        "survey_templates": _offending(t, tables.survey_templates.columns, template_no_question=~F.col("_questions_found")),
+        "questions": _offending(tables.questions, tables.questions.columns, question_no_type=F.col("type").isNull()),
+        "responses": _offending(
+            r, tables.responses.columns,
+            response_no_survey=~F.col("_surveys_found"),
+            response_foreign_survey=F.col("_surveys_found") & _differs("_surveys_org", ORG),
+            response_no_segment=~F.col("_segments_found"),
+            response_foreign_segment=F.col("_segments_found") & _differs("_segments_org", ORG),
+        ),
+        "filterships": _offending(
+            links, tables.filterships.columns,
+            link_no_filter=~F.col("_filters_found"),
+            link_foreign_filter=F.col("_id").isNotNull() & F.col("_filters_found") & _differs("_filters_org", "_response_org"),
+        ),
     }
 
 
 def reference_integrity_audit(tables: SurveyTables, quarantine_dir: str) -> DataFrame:
-    """Write each check's offending rows to ``quarantine_dir/<check>`` and return one
-    row per check (all nine, zero included) with the number of offending rows."""
+    """Write the offending rows to ``quarantine_dir/<table>/check_name=<check>`` and return
+    one row per check (all nine, zero included) with the number of offending rows."""
     out = quarantine_dir.rstrip("/")
     spark = tables.spark
-    counts = None
+    found = []
     for name, rows in integrity_violations(tables).items():
-        rows.write.mode("errorifexists").parquet(f"{out}/{name}")
-        n = spark.read.parquet(f"{out}/{name}").agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(name).alias("check_name"), "rows"
-        )
-        counts = n if counts is None else counts.unionByName(n)
-    return counts
+        rows.write.mode("errorifexists").partitionBy("check_name").parquet(f"{out}/{name}")
+        schema = T.StructType([*tables.table(name).schema.fields, T.StructField("check_name", T.StringType())])
+        found.append(spark.read.schema(schema).parquet(f"{out}/{name}").select("check_name", F.lit(1).alias("row")))
+    every = spark.createDataFrame([(name, None) for name in INTEGRITY_CHECKS], "check_name string, row int")
+    return reduce(DataFrame.union, found, every).groupBy("check_name").agg(F.count("row").alias("rows"))
 
 
 def run_reference_integrity_audit(spark: SparkSession, path: str) -> DataFrame:
