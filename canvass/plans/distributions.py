@@ -21,16 +21,16 @@ from canvass.sources.tables import SurveyTables, read_parquet_tables
 KINDS = {"boolean": (BOOLEAN, BOOLEAN_VALUES), "scale": (SCALE, SCALE_VALUES)}
 
 
-def typed_responses(tables: SurveyTables, question_type: str) -> DataFrame:
-    """Responses of surveys of their own organization with the given stored type.
+def typed_responses(tables: SurveyTables, *question_types: str) -> DataFrame:
+    """Responses of surveys of their own organization with one of the stored types.
 
     Columns: response_id, organization_id, survey_id, segment_id, answer, submitted,
-    survey_day, question_id.
+    survey_day, question_id, question_type_raw.
     """
     surveys = (
         survey_catalog(tables)
-        .where(F.col("question_type_raw") == F.lit(question_type))
-        .select(ORG, "survey_id", "survey_day", "question_id")
+        .where(F.col("question_type_raw").isin(*question_types))
+        .select(ORG, "survey_id", "survey_day", "question_id", "question_type_raw")
     )
     return lookup_join(
         response_facts(tables), surveys, [ORG, "survey_id"],
@@ -48,6 +48,22 @@ def answer_counts(
     return wide_histogram(rows, [ORG, "survey_id", "survey_day"], values)
 
 
+def answers_of_all_kinds(tables: SurveyTables, organizations: Iterable[int] | None = None) -> DataFrame:
+    """The counts of both kinds of survey from one reading of the responses: as
+    :func:`answer_counts`, with a column for each value of either kind and the survey's
+    ``question_type_raw``, for :func:`counts_of_kind` to take apart."""
+    rows = typed_responses(tables.for_organizations(organizations), *(stored for stored, _ in KINDS.values()))
+    values = sorted({v for _, values in KINDS.values() for v in values})
+    return wide_histogram(rows, [ORG, "survey_id", "survey_day", "question_type_raw"], values)
+
+
+def counts_of_kind(counts: DataFrame, kind: str) -> DataFrame:
+    """The rows and columns of one kind, as :func:`answer_counts` gives them."""
+    question_type, values = KINDS[kind]
+    buckets = [f"count_{v}" for v in (*values, "null")]
+    return counts.where(F.col("question_type_raw") == question_type).select(ORG, "survey_id", "survey_day", *buckets, "total")
+
+
 def answer_shares(
     tables: SurveyTables, kind: str, organizations: Iterable[int] | None = None
 ) -> DataFrame:

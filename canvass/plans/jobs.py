@@ -21,7 +21,8 @@ from canvass.plans.distributions import (
     BOOLEAN_ANSWER_SHARES_SQL,
     SCALE_ANSWER_COUNTS_SQL,
     SCALE_ANSWER_SHARES_SQL,
-    answer_counts,
+    answers_of_all_kinds,
+    counts_of_kind,
 )
 from canvass.plans.reports import SEGMENT_REPORT_SQL, segment_report
 from canvass.session import checkpoint_root, materialise
@@ -47,10 +48,11 @@ def _materialise(df: DataFrame) -> DataFrame:
 
 
 def _distributions(tables: SurveyTables, organizations) -> dict[str, DataFrame]:
-    """Counts of both kinds, each materialised once, and the shares derived from them."""
+    """Counts and shares of both kinds, all from one materialised table."""
     out = {}
+    answers = _materialise(answers_of_all_kinds(tables, organizations))
     for kind in ("boolean", "scale"):
-        counts = _materialise(answer_counts(tables, kind, organizations))
+        counts = counts_of_kind(answers, kind)
         values = BOOLEAN_VALUES if kind == "boolean" else SCALE_VALUES
         out[f"{kind}_counts"] = counts.drop("total")
         out[f"{kind}_shares"] = shares_of(counts, values, [ORG, "survey_id", "survey_day"])
