@@ -27,13 +27,13 @@ FURNITURE_WORDS = {
     "nav", "navbar", "navigation", "menu", "breadcrumb", "breadcrumbs", "sidebar", "footer",
     "cookie", "cookies", "consent", "notice", "popup", "modal", "newsletter", "subscribe",
     "share", "social", "related", "comment", "comments", "disqus", "replies", "login", "search",
-}
+}
 ARTICLE = {"article", "main"}
 CONTAINERS = HIDDEN | FURNITURE | ARTICLE | {"header", "div", "section", "ul", "ol", "dl", "table", "figure", "body"}
 INLINE = {
     "a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd",
     "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
-}
+}
 # Frequent function words of English, German, French and Spanish.
 STOP_WORDS = set(
     "the of and to in is that it for was on are as with be by this have from or an not "
@@ -55,10 +55,13 @@ class Block:
     link_chars: int
     furniture: bool
     article: bool
+    listed: bool
 
     def decided(self) -> bool | None:
         """True if the block is clearly main text, False if clearly not, else None."""
-        if self.furniture or self.link_chars > LINK_DENSITY * len(self.text):
+        # In an article a linked heading is text, but a list of links is a menu.
+        links = self.link_chars > LINK_DENSITY * len(self.text) and (self.listed or not self.article)
+        if self.furniture or links:
             return False
         words = WORD.findall(self.text.lower())
         if len(words) >= LONG_WORDS and sum(w in STOP_WORDS for w in words) >= STOP_DENSITY * len(words):
@@ -81,7 +84,8 @@ class BlockReader(HTMLParser):
         text = " ".join("".join(self.parts).split())
         if text:
             _, _, furniture, article = self.open[-1]
-            self.blocks.append(Block(text, self.link_chars, furniture, article))
+            listed = any(tag in ("ul", "ol") for tag, *_ in self.open)
+            self.blocks.append(Block(text, self.link_chars, furniture, article, listed))
         self.parts, self.link_chars = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -92,7 +96,7 @@ class BlockReader(HTMLParser):
         if tag in CONTAINERS:
             _, hidden, furniture, article = self.open[-1]
             named = {w for k, v in attrs if k in ("class", "id", "role") for w in re.split(r"[^a-z]+", (v or "").lower())}
-            furniture = furniture or tag in FURNITURE or (tag == "header" and not article)
+            furniture = furniture or tag in FURNITURE or (not article and (tag == "header" or "header" in named))
             furniture = furniture or (tag not in ARTICLE and tag != "body" and bool(named & FURNITURE_WORDS))
             self.open.append((tag, hidden or tag in HIDDEN, furniture, article or tag in ARTICLE))
 
@@ -145,8 +149,8 @@ def main_text(html: str | None) -> str:
     marked = any(b.article for b in blocks)
     if marked:
         blocks = [b for b in blocks if b.article]
-    # Furniture inside an article says nothing about the short blocks around it.
-    blocks = [b for b in blocks if not (marked and b.furniture)]
+        # Furniture within an article says nothing about the short blocks around it.
+        blocks = [b for b in blocks if b.decided() is not False]
     kept = inherited([b.decided() for b in blocks], default=marked)
     return " ".join(b.text for b, keep in zip(blocks, kept, strict=True) if keep)
 

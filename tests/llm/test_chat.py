@@ -37,7 +37,7 @@ def test_events_fold_into_final_messages(spark):
     assert found == {
         (1, 0, 0, "user", "Hello"), (1, 1, 0, "assistant", "Better"), (1, 2, 0, None, ""),
         (2, 0, 0, "user", "a"), (2, 0, 1, "user", "b"), (None, None, 0, "user", "x"),
-    }
+    }
     for r in format_messages(fold_events(events)).collect():
         assert (r.formatted[r.loss_start : r.loss_end] == "Better") == (r.turn == 1)
 

@@ -10,7 +10,7 @@ PROSE = "It is the first of the long blocks that are in the main part of this pa
 def test_article_without_furniture():
     page = f"""<!DOCTYPE html><html><head><title>T</title><style>p{{}}</style></head><body class="search">
     <header>Site</header><nav><a href="/">Home</a></nav><div class="cookie-notice">We use cookies.</div>
-    <article><header><h1>Title &amp; more</h1></header><p>{PROSE}<br>Next&nbsp;line<p>Short.<b>Bo</b>ld</p>
+    <article><header><h1><a href="/1">Title &amp; more</a></h1></header><ul><li><a href="/2">Other</a></li></ul><p>{PROSE}<br>Next&nbsp;line<p>Short.<b>Bo</b>ld</p>
     <script>var t="</p><p>no</p>";</script><aside>Side</aside><div class="ad">Buy</div><form>Mail <input></form><p>%%% ### &#233;</p>
     </article><section id="comments"><p>{PROSE}</p></section><footer>&copy;</footer>"""
     assert main_text(page) == f"Title & more {PROSE} Next line Short.Bold %%% ### é"
