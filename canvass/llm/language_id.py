@@ -12,11 +12,11 @@ import functools
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 DIMENSIONS = 1024
@@ -92,7 +92,7 @@ def language_prototypes(labelled: DataFrame) -> dict[str, np.ndarray]:
     the executors; the driver receives one vector per language.
     """
 
-    def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pd.DataFrame]:
+    def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
         for batch in steps(batches):
             for lang, vector in zip(batch["lang"].to_pylist(), text_vectors(batch["text"].to_pylist()), strict=True):
@@ -104,6 +104,17 @@ def language_prototypes(labelled: DataFrame) -> dict[str, np.ndarray]:
     return {r.lang: np.array(r.total) / np.linalg.norm(r.total) for r in sorted(rows) if np.any(r.total)}
 
 
+def predict(texts: list[str | None], prototypes: dict[str, np.ndarray]) -> tuple[list[str], np.ndarray]:
+    """The language of each text and how close it is to its prototype (0 to 1)."""
+    vectors, names = text_vectors(texts), sorted(prototypes)
+    if not names:
+        return [UNDETERMINED] * len(texts), np.zeros(len(texts))
+    cosines = vectors @ np.array([prototypes[n] for n in names], np.float32).T
+    known = vectors.any(axis=1)
+    found = [names[i] if k else UNDETERMINED for i, k in zip(cosines.argmax(axis=1), known, strict=True)]
+    return found, np.where(known, cosines.max(axis=1, initial=0), 0).clip(0, 1).astype(float)
+
+
 def identify_languages(docs: DataFrame, prototypes: dict[str, np.ndarray]) -> DataFrame:
     """``doc_id``, ``lang_pred`` and ``score`` (the cosine, 0 to 1) of every whole text.
 
@@ -111,33 +122,29 @@ def identify_languages(docs: DataFrame, prototypes: dict[str, np.ndarray]) -> Da
     with score 0, as is every text when there are no prototypes; between equally close
     languages the first in alphabetical order wins. Repeated rows are each returned.
     """
-    names = sorted(prototypes)
-    profile = np.array([prototypes[n] for n in names], np.float32).reshape(len(names), DIMENSIONS)
 
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in steps(batches):
-            vectors = text_vectors(batch["text"].to_pylist())
-            known = vectors.any(axis=1) & bool(names)
-            cosines = vectors @ profile.T if names else np.zeros((len(vectors), 1))
-            found = [names[i] if k else UNDETERMINED for i, k in zip(cosines.argmax(axis=1), known, strict=True)]
-            score = np.where(known, cosines.max(axis=1), 0).clip(0, 1).astype(float)
+            found, score = predict(batch["text"].to_pylist(), prototypes)
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(found, pa.string()), pa.array(score)], names=["doc_id", "lang_pred", "score"])
 
-    return docs.select("doc_id", "text").mapInArrow(predict, "doc_id bigint, lang_pred string, score double")
+    return docs.select("doc_id", "text").mapInArrow(identify, "doc_id bigint, lang_pred string, score double")
 
 
-def drop_undetermined(docs: DataFrame, prototypes: dict[str, np.ndarray]) -> DataFrame:
-    """The rows of ``docs``, unchanged, whose text has a language other than ``und``."""
-    names = sorted(prototypes)
+def keep_identified(docs: DataFrame, prototypes: dict[str, np.ndarray]) -> DataFrame:
+    """The rows of ``docs`` whose text has a language other than ``und``, with that
+    language where ``lang`` is null. All else stays as it is."""
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in steps(batches):
-            yield batch.filter(pa.array(text_vectors(batch["text"].to_pylist()).any(axis=1) & bool(names)))
+            found = pa.array(predict(batch["text"].to_pylist(), prototypes)[0], pa.string())
+            filled = batch.set_column(batch.schema.get_field_index("lang"), "lang", pc.coalesce(batch["lang"], found))
+            yield filled.filter(pc.not_equal(found, UNDETERMINED))
 
     return docs.mapInArrow(keep, docs.schema)
 
 
-def held_out() -> F.Column:
+def held_out() -> Column:
     """True for the fifth of the documents that prototypes never learn from."""
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
 

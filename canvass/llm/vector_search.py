@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 NEIGHBOURS = 10
@@ -106,7 +106,7 @@ def usable_vectors(table: DataFrame) -> DataFrame:
     return table.where(F.col("vec_id").isNotNull() & finite & some).select("vec_id", vector.alias("vector"), F.size("embedding").alias("n"))
 
 
-def search_vectors(table: DataFrame, is_query: F.Column) -> DataFrame:
+def search_vectors(table: DataFrame, is_query: Column) -> DataFrame:
     """The nearest neighbours of the rows for which ``is_query`` holds among all rows:
     ``query_id``, ``rank`` (from 1), ``vec_id``, ``score`` (Euclidean distance).
 

@@ -14,14 +14,15 @@ from pyspark.sql import functions as F
 from canvass.llm.bpe import encode_documents
 from canvass.llm.decontamination import find_benchmark_passages
 from canvass.llm.jaccard_join import link_documents
-from canvass.llm.language_id import drop_undetermined, language_prototypes
+from canvass.llm.language_id import keep_identified, language_prototypes
 from canvass.llm.line_dedup import drop_repeated_lines
 from canvass.session import materialise
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language can be told; those without a letter go."""
-    return drop_undetermined(docs, language_prototypes(docs))
+    """Documents whose language can be told, with that language where none is given; those
+    without a letter go."""
+    return keep_identified(docs, language_prototypes(docs))
 
 
 def keep_first_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
