@@ -62,13 +62,10 @@ def repeated_line_bitmaps(docs: DataFrame, min_chars: int = MIN_CHARS, min_docum
         .sortWithinPartitions("key", "check", F.desc("doc_id"), "line"),
         "repeated_lines",
     )
-    repeated = (
-        occurrences.select("key", "check", "doc_id").distinct()
-        .groupBy("key", "check")
-        .agg(F.count("doc_id").alias("documents"), F.max("doc_id").alias("keeper"))
-        .where(F.col("documents") >= min_documents)
-        .select("key", "check", "keeper")
-    )
+    documents = occurrences.select("key", "check", "doc_id").distinct().groupBy("key", "check")
+    counted = documents.agg(F.count("doc_id").alias("documents"), F.max("doc_id").alias("keeper"))
+    # Written first: only a join of two plain shuffles can be split where one key is hot.
+    repeated = materialise(counted.where(F.col("documents") >= min_documents).drop("documents"), "repeated_keys")
     dropped = occurrences.join(repeated, ["key", "check"]).where("doc_id <> keeper")
     words = dropped.groupBy("doc_id", "text_key", F.expr(f"int(line div {WORD_BITS})").alias("word")).agg(
         F.bit_or(F.expr(f"shiftleft(1L, line % {WORD_BITS})")).alias("bits"),
