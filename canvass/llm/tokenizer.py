@@ -16,6 +16,8 @@ from tokenizers import Tokenizer
 # White space as the tokenizers' patterns see it (the Unicode property White_Space).
 WHITE_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 WORD = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
+# Both tokenizers also split where punctuation follows a letter.
+PUNCTUATED = re.compile(r"(.*[^\W\d_])([.,;:!?]+)", re.DOTALL)
 
 # A worker's cache is emptied when it holds this many words (about 100 MB).
 CACHED_WORDS = 500_000
@@ -32,8 +34,10 @@ class WordEncoder(dict):
         self.tokenizer.no_padding()
 
     def __missing__(self, word: str) -> bytes:
-        ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-        encoded = np.array(ids, "<u4").tobytes()
+        if parts := PUNCTUATED.fullmatch(word):
+            encoded = self[parts[1]] + self[parts[2]]
+        else:
+            encoded = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
         if len(word) <= LONGEST_CACHED:
             if len(self) >= CACHED_WORDS:
                 self.clear()
