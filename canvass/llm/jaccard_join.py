@@ -11,9 +11,10 @@ similarity of at least 0.75, a distance of 0.25 or less. The join works in regio
 2. *Pivots.* The first documents of a region are its pivots; every document of the region
    is compared with them. In a small region that compares all with all.
 3. *Recursion.* In a larger region most documents are now connected through the pivots.
-   Those left over are compared with the documents that are not yet connected to them,
-   but by the triangle inequality only with those whose distance from the first pivot
-   differs from theirs by at most 0.25.
+   Those left over are compared with a few more of the largest group, and what then is
+   still apart with all documents that are not connected to it; by the triangle
+   inequality only with those whose distance from the first pivot differs from its own by
+   at most 0.25.
 
 Documents with equal sets are one vertex throughout, so copies cost nothing.
 """
@@ -25,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from canvass.operators.components import component_stars
@@ -35,12 +36,15 @@ WORDS = 5
 # Similarity in hundredths; the arithmetic stays in whole numbers.
 SIMILARITY = 75
 PIVOTS = 8
+PROBES = 24
 # Shingles found in so many sets are common; at most so many of the most frequent ones
 # are sent to the workers. Which shingles these are affects the speed, never the result.
 COMMON_SETS = 8
 MOST_COMMON = 1_000_000
 # Shingles that a task counts together.
 COUNTED_AT_ONCE = 4_000_000
+# Ids of documents to compare that may be broadcast (16 bytes each).
+SENT_DOCUMENTS = 1_000_000
 
 ODD = 0x100000001B3
 LOWER = np.arange(256, dtype=np.uint8)
@@ -197,18 +201,21 @@ def _compare(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The exact distance of each pair of sets: ``a``, ``b``, ``distance``, ``linked``."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[int, np.ndarray] = {}
+        held, first = None, None
         for batch in batches:
-            distances, linked = [], []
-            for a, text_a, text_b in zip(*(batch[c] for c in ("a", "text_a", "text_b")), strict=True):
-                if a.as_py() not in known:
-                    known = {a.as_py(): shingle_set(text_a.as_py())}
-                first, second = known[a.as_py()], shingle_set(text_b.as_py())
-                shared = len(np.intersect1d(first, second, assume_unique=True))
-                union = len(first) + len(second) - shared
-                distances.append(1 - shared / union)
-                linked.append(100 * shared >= SIMILARITY * union)
-            yield pa.RecordBatch.from_arrays([batch["a"], batch["b"], pa.array(distances, pa.float64()), pa.array(linked, pa.bool_())], names=["a", "b", "distance", "linked"])
+            rows = []
+            for a, b, text_a, text_b in zip(*(batch[c] for c in ("a", "b", "text_a", "text_b")), strict=True):
+                if text_a != held:
+                    held, first = text_a, shingle_set(text_a.as_py())
+                second = shingle_set(text_b.as_py())
+                # Rows that share a doc_id may differ in text; only that of the set counts.
+                if (set_id(first), set_id(second)) == (a.as_py(), b.as_py()):
+                    shared = len(np.intersect1d(first, second, assume_unique=True))
+                    union = len(first) + len(second) - shared
+                    rows.append((a.as_py(), b.as_py(), 1 - shared / union, 100 * shared >= SIMILARITY * union))
+            columns = zip(*rows, strict=True) if rows else [[]] * 4
+            types = (pa.int64(), pa.int64(), pa.float64(), pa.bool_())
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=["a", "b", "distance", "linked"])
 
     def side(name: str) -> DataFrame:
         return texts.select(F.col("set_id").alias(name), F.col("text").alias(f"text_{name}"))
@@ -243,7 +250,7 @@ def link_documents(docs: DataFrame) -> DataFrame:
 
     anchors = _anchors(docs, np.sort(np.array(common, np.int64))).repartition("anchor").sortWithinPartitions("anchor", "set_id")
     paired = materialise(anchors.mapInArrow(_pivot_pairs, "a bigint, b bigint, n_a bigint, n_b bigint, anchors bigint, region bigint"), "shingle_pairs")
-    crowd = paired.where("region IS NOT NULL").select("region", F.col("a").alias("pivot"), F.col("b").alias("set_id"), F.col("n_b").alias("n"))
+    crowd = paired.where("region IS NOT NULL").select(F.col("a").alias("pivot"), F.col("b").alias("set_id"), F.col("n_b").alias("n")).distinct()
     crowded = crowd.select(F.col("pivot").alias("a")).distinct().withColumn("crowded", F.lit(True))
     candidates = (
         paired.where("region IS NULL")
@@ -255,9 +262,11 @@ def link_documents(docs: DataFrame) -> DataFrame:
     holders = sets.where("n > 0").groupBy("set_id").agg(F.min_by(F.struct("doc_id"), "doc_id").alias("doc")).select("set_id", "doc.doc_id")
     first = materialise(_compare(candidates, _texts(docs, holders, candidates)), "shingle_links")
     links = first.where("linked").select(F.col("a").alias("src"), F.col("b").alias("dst"))
-    if not crowd.isEmpty():
-        rest = materialise(_left_over(crowd, first, component_stars(links)), "shingle_pairs")
-        links = links.union(_compare(rest, _texts(docs, holders, rest)).where("linked").select("a", "b"))
+    # Most of what the pivots left over links with one of a few probes, the rest is
+    # compared with all.
+    for probes in (PROBES, None) if not crowd.isEmpty() else ():
+        rest = materialise(_left_over(crowd, first, component_stars(links), probes), "shingle_pairs")
+        links = materialise(links.union(_compare(rest, _texts(docs, holders, rest)).where("linked").select("a", "b")), "shingle_links")
 
     groups = component_stars(links).withColumnRenamed("vertex", "set_id")
     members = sets.join(groups, "set_id", "left").withColumn("group", F.when(F.col("n") > 0, F.coalesce("component", "set_id")))
@@ -266,16 +275,24 @@ def link_documents(docs: DataFrame) -> DataFrame:
 
 
 def _texts(docs: DataFrame, holders: DataFrame, pairs: DataFrame) -> DataFrame:
-    """One text for each set that a pair names: ``set_id``, ``text``."""
+    """The text of one document for each set that a pair names: ``set_id``, ``text``.
+
+    Up to ``SENT_DOCUMENTS`` ids are sent to the texts, so that only the texts needed are
+    shuffled; beyond, the two are joined by a shuffle of all.
+    """
     named = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
-    return docs.join(holders.join(named, "set_id"), "doc_id").select("set_id", "text").dropDuplicates(["set_id"])
+    needed = materialise(holders.join(named, "set_id"), "compared_documents")
+    if needed.count() <= SENT_DOCUMENTS:
+        needed = F.broadcast(needed)
+    return docs.join(needed, "doc_id").select("set_id", "text")
 
 
-def _left_over(crowd: DataFrame, compared: DataFrame, components: DataFrame) -> DataFrame:
+def _left_over(crowd: DataFrame, compared: DataFrame, components: DataFrame, probes: int | None) -> DataFrame:
     """The pairs of crowded regions that may link and are not connected yet: ``a``, ``b``.
 
-    In each region the documents outside its largest component are paired with all that
-    are in another component, within the triangle inequality's window.
+    Regions with the same first pivot are taken together. In each, the documents outside
+    the largest component are paired with those of other components, within the triangle
+    inequality's window; with ``probes``, only with so many of the largest component.
     """
     distance = compared.select(F.col("a").alias("pivot"), F.col("b").alias("set_id"), "distance")
     placed = (
@@ -284,16 +301,21 @@ def _left_over(crowd: DataFrame, compared: DataFrame, components: DataFrame) ->
         .join(distance, ["pivot", "set_id"], "left")
     )
     largest = (
-        placed.groupBy("region", "component").agg(F.count("set_id").alias("size"))
-        .groupBy("region").agg(F.max_by("component", F.struct("size", "component")).alias("largest"), F.count("size").alias("components"))
+        placed.groupBy("pivot", "component").agg(F.count("set_id").alias("size"))
+        .groupBy("pivot").agg(F.max_by("component", F.struct("size", "component")).alias("largest"), F.count("size").alias("components"))
         .where("components > 1")
+        .drop("components")
     )
-    placed = placed.join(largest, "region")
-    a, b = placed.where("component <> largest").alias("a"), placed.alias("b")
+    placed = materialise(placed.join(largest, "pivot"), "crowded_regions")
+    others = placed
+    if probes is not None:
+        order = F.row_number().over(Window.partitionBy("pivot").orderBy(F.xxhash64("set_id")))
+        others = placed.where("component = largest").withColumn("order", order).where(F.col("order") <= probes).drop("order")
+    a, b = placed.where("component <> largest").alias("a"), others.alias("b")
     window = F.coalesce(100 * F.abs(F.col("a.distance") - F.col("b.distance")) <= 100 - SIMILARITY + 1e-6, F.lit(True))
     sizes = 100 * F.least("a.n", "b.n") >= SIMILARITY * F.greatest("a.n", "b.n")
     once = (F.col("b.component") == F.col("b.largest")) | (F.col("a.set_id") < F.col("b.set_id"))
-    apart = (F.col("a.region") == F.col("b.region")) & (F.col("a.component") != F.col("b.component"))
+    apart = (F.col("a.pivot") == F.col("b.pivot")) & (F.col("a.component") != F.col("b.component"))
     return a.join(b, apart & window & sizes & once).select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b")).distinct()
 
 
