@@ -185,8 +185,9 @@ def _pivot_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             later, pivot = later[near], pivot[near]
             pairs = np.stack([ids[pivot], ids[later], n[pivot], n[later]])
             yield _pair_batch(pairs, np.ones(len(later), np.int64), None)
-        # Rows past the pivots, and with the first of these the pivots' own.
+        # Rows past the pivots. One alone has met all others, so it counts from the second on.
         crowd = np.flatnonzero(new & (rank > PIVOTS))
+        crowd = np.concatenate([crowd[rank[crowd] == PIVOTS + 1] - 1, crowd])
         yield _pair_batch(np.stack([ids[starts[crowd]], ids[crowd], n[starts[crowd]], n[crowd]]), np.zeros(len(crowd), np.int64), anchor[crowd])
         first = starts[-1]
         head = rows[:, first : first + PIVOTS + 1]

@@ -7,7 +7,7 @@ import re
 import pytest
 
 from canvass.llm import jaccard_join
-from canvass.llm.jaccard_join import link_documents, run_jaccard_join
+from canvass.llm.jaccard_join import PIVOTS, link_documents, run_jaccard_join, set_id, shingle_set
 
 SCHEMA = "doc_id bigint, text string, n string"
 
@@ -66,6 +66,27 @@ def test_groups_match_brute_force(spark, monkeypatch, families, size, passages,
     assert sorted(map(tuple, link_documents(frame).collect())) == brute_force([*docs, docs[3]])
 
 
+def test_first_set_past_the_pivots_meets_all_others(spark):
+    """Made-up forms filled in differently; only two of each are alike enough to link."""
+    families = {}
+    for seed in range(5000):
+        word = lambda *parts: "-".join(map(str, (seed, *parts)))
+        template, alike = [word("t", i) for i in range(89)], [word("s", i) for i in range(3)]
+        texts = [" ".join([*template, *(alike if k < 2 else []), *(word(k, i) for i in range(12 if k < 2 else 15))]) for k in range(12)]
+        order = sorted(range(12), key=lambda k: set_id(shingle_set(texts[k])))
+        places = {order.index(0), order.index(1)}
+        if PIVOTS in places:
+            families.setdefault(frozenset(places), texts)
+        if len(families) == 11:
+            break
+    assert len(families) == 11
+    docs = list(enumerate(t for texts in families.values() for t in texts))
+    expected = brute_force(docs)
+    assert len({c for *_, c in expected}) == 11 * 11
+    frame = spark.createDataFrame([(i, t, "x") for i, t in docs], SCHEMA)
+    assert sorted(map(tuple, link_documents(frame).collect())) == expected
+
+
 def test_documents_match_brute_force(spark, test_data_dir):
     folder = os.path.join(test_data_dir, "sf0.001")
     docs = [(r.doc_id, r.text) for r in spark.read.parquet(f"{folder}/documents.parquet").collect()]
