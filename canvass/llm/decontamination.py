@@ -46,6 +46,43 @@ def pieces(item: str) -> list[tuple[int, str]]:
     return [(i, item[i:j]) for i, j in zip(cuts, cuts[1:], strict=False)]
 
 
+def line_runs(item: str) -> list[str]:
+    """From each line of an item on, the fewest lines that are long enough to allow edits.
+
+    Any part of the item that has whole lines and that length holds one of them.
+    """
+    lines = item.split("\n")
+    sizes = [len(normalise(line)) - 1 if normalise(line).strip() else 0 for line in lines]
+    runs, end, size = [], 0, 1
+    for start in range(len(lines)):
+        while size < EXACT_BELOW and end < len(lines):
+            size += sizes[end]
+            end += 1
+        if size < EXACT_BELOW:
+            break
+        if sizes[start]:
+            runs.append("\n".join(lines[start:end]))
+        size -= sizes[start]
+    return runs
+
+
+def with_line_runs(benchmark: DataFrame) -> DataFrame:
+    """The items and the runs of their lines, as items of the same id: ``item_id``, ``text``.
+
+    To search documents that may have lost single lines, and with them parts of an item.
+    What is left of one in less than ``EXACT_BELOW`` characters on end could be there by
+    chance and does not count.
+    """
+
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [(i, text) for i, item in zip(batch["item_id"].to_pylist(), batch["text"].to_pylist(), strict=True) for text in {item, *line_runs(item or "")}]
+            columns = zip(*rows, strict=True) if rows else [[]] * 2
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.string()), strict=True)], names=["item_id", "text"])
+
+    return benchmark.select("item_id", "text").mapInArrow(runs, "item_id bigint, text string")
+
+
 def character_masks(pattern: str) -> dict[str, int]:
     """For each character the bits of the places it has in ``pattern``."""
     masks: dict[str, int] = {}

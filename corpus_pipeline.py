@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canvass.llm.bpe import encode_documents
-from canvass.llm.decontamination import find_benchmark_passages
+from canvass.llm.decontamination import find_benchmark_passages, with_line_runs
 from canvass.llm.jaccard_join import link_documents
 from canvass.llm.language_id import keep_identified, language_prototypes
 from canvass.llm.line_dedup import drop_repeated_lines
@@ -37,8 +37,9 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no item of the benchmark."""
-    found = find_benchmark_passages(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    """Documents that hold no item of the benchmark, nor what the removal of repeated
+    lines has left of one."""
+    found = find_benchmark_passages(docs, with_line_runs(spark.read.parquet(f"{sf_dir}/benchmark.parquet")))
     return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti")
 
 

@@ -3,7 +3,7 @@
 import random
 
 from canvass.llm import decontamination
-from canvass.llm.decontamination import character_masks, error_budget, find_benchmark_passages, nearest_distance, normalise, pieces
+from canvass.llm.decontamination import character_masks, error_budget, find_benchmark_passages, line_runs, nearest_distance, normalise, pieces
 
 DOCS = "doc_id bigint, text string, item_id string"
 ITEMS = "item_id bigint, text string, doc_id string"
@@ -31,6 +31,12 @@ def test_pieces_cover_the_item():
     assert len(pieces(item)) == error_budget(item) + 1
 
 
+def test_line_runs_are_the_shortest_long_enough():
+    long, short = "a line that is long enough to be searched alone", "a shorter line of text"
+    assert line_runs(f"{long}\n\n{short}\n{short} too\n{long}\nend") == [long, f"{short}\n{short} too", f"{short} too\n{long}", long]
+    assert line_runs(short) == line_runs("") == []
+
+
 def test_edited_copies_are_found_and_others_are_not(spark, monkeypatch):
     rng = random.Random(2)
     word = lambda: "".join(rng.choice("abcdefghij") for _ in range(rng.randint(2, 9)))

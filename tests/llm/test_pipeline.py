@@ -3,6 +3,7 @@
 import os
 import random
 
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -33,6 +34,18 @@ def test_each_stage_takes_effect(spark, tmp_path):
     assert found == kept
 
 
+def test_items_that_lost_a_line_are_still_found(spark, tmp_path):
+    """Made-up texts: the middle line of the item repeats, so only one document keeps it."""
+    rng = random.Random(4)
+    prose = lambda n: " ".join("".join(rng.choice("abcdefghij") for _ in range(6)) for _ in range(n))
+    item = "\n".join(prose(12) for _ in range(3))
+    docs = [(i, f"{prose(60)} {item} {prose(60)}" if i < 4 else prose(120), "en", "s", 0) for i in range(8)]
+    spark.createDataFrame([(1, item)], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    lines = corpus_pipeline.keep_first_lines(spark, spark.createDataFrame(docs, SCHEMA), str(tmp_path))
+    assert lines.where(F.contains("text", F.lit(item))).count() == 1
+    assert {r.doc_id for r in corpus_pipeline.keep_uncontaminated(spark, lines, str(tmp_path)).collect()} == {4, 5, 6, 7}
+
+
 def test_stages_keep_the_columns_and_take_empty_tables(spark, tmp_path):
     spark.createDataFrame([], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     docs = spark.createDataFrame([], SCHEMA)
