@@ -30,17 +30,37 @@ def keep_first_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     return drop_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
+def with_row_ids(docs: DataFrame) -> DataFrame:
+    """``docs`` with a column ``row`` that tells its rows apart, in the order of ``doc_id``.
+
+    That is ``doc_id`` itself unless it is missing or repeated somewhere. Then rows of equal
+    ``doc_id`` and ``text`` become one, and all are numbered, those without an id last.
+    """
+    if docs.groupBy("doc_id").count().where("doc_id IS NULL OR count > 1").isEmpty():
+        return docs.withColumn("row", F.col("doc_id"))
+    order = [F.asc_nulls_last("doc_id"), F.asc("text")]
+    ordered = docs.dropDuplicates(["doc_id", "text"]).repartitionByRange(*order).sortWithinPartitions(*order)
+    return materialise(ordered.withColumn("row", F.monotonically_increasing_id()), "numbered_documents")
+
+
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document, that with the smallest id, of every group of near duplicates."""
-    kept = link_documents(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    """One document, that with the smallest id, of every group of near duplicates.
+
+    A row without ``doc_id`` stays unless it is like another document. Rows that share a
+    ``doc_id`` are documents of their own if their texts differ, and one if they are equal.
+    """
+    rows = with_row_ids(docs)
+    kept = link_documents(rows.select(F.col("row").alias("doc_id"), "text")).where("doc_id = component_id")
+    return rows.join(kept.select(F.col("doc_id").alias("row")), "row", "left_semi").select(docs.columns)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no item of the benchmark, nor what the removal of repeated
-    lines has left of one."""
-    found = find_benchmark_passages(docs, with_line_runs(spark.read.parquet(f"{sf_dir}/benchmark.parquet")))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti")
+    lines has left of one. Each row is judged by its own text, with or without ``doc_id``."""
+    rows = with_row_ids(docs)
+    items = with_line_runs(spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    found = find_benchmark_passages(rows.select(F.col("row").alias("doc_id"), "text"), items)
+    return rows.join(found.select(F.col("doc_id").alias("row")).distinct(), "row", "left_anti").select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

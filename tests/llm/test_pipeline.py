@@ -46,6 +46,18 @@ def test_items_that_lost_a_line_are_still_found(spark, tmp_path):
     assert {r.doc_id for r in corpus_pipeline.keep_uncontaminated(spark, lines, str(tmp_path)).collect()} == {4, 5, 6, 7}
 
 
+def test_missing_and_repeated_ids(spark, tmp_path):
+    rng = random.Random(5)
+    a, b, c, d, item = (" ".join("".join(rng.choice("abcdefghij") for _ in range(6)) for _ in range(40)) for _ in range(5))
+    rows = [(1, a), (None, b), (None, f"{a} more"), (7, c), (7, c), (7, d), (8, f"{d} more"), (None, item), (7, f"{item} {item[::-1]}")]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in rows], SCHEMA)
+    spark.createDataFrame([(1, item)], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    found = lambda frame: sorted(((r.doc_id, r.text) for r in frame.collect()), key=str)
+    kept = corpus_pipeline.keep_one_of_similar(spark, docs, str(tmp_path))
+    assert found(kept) == sorted([(1, a), (None, b), (7, c), (7, d), rows[-2], rows[-1]], key=str)
+    assert found(corpus_pipeline.keep_uncontaminated(spark, kept, str(tmp_path))) == sorted([(1, a), (None, b), (7, c), (7, d)], key=str)
+
+
 def test_stages_keep_the_columns_and_take_empty_tables(spark, tmp_path):
     spark.createDataFrame([], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     docs = spark.createDataFrame([], SCHEMA)
