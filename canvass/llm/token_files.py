@@ -42,8 +42,6 @@ FIRST_RULE = 1 << 20
 # A round replaces up to so many pairs at once; each must occur this often.
 PAIRS_A_ROUND = 4096
 LEAST_COUNT = 16
-# Rounds end when one shortens the sequence by less than this part.
-LEAST_GAIN = 0.03
 BLOCK_SCHEMA = (
     "shard int, block int, first_doc bigint, doc_ids array<bigint>, n_tokens array<bigint>, "
     "sequence binary, rules binary, lengths binary"
@@ -83,13 +81,11 @@ class Grammar:
 
 
 def compress(ids: np.ndarray) -> Grammar:
-    """Replace frequent pairs of neighbours by new symbols until few are left."""
+    """Replace frequent pairs of neighbours by new symbols until none is left."""
     symbols = ids.astype("<u4")
     rules, lengths = [np.zeros((0, 2), "<u4")], [np.zeros(0, "<u4")]
     n_rules = 0
-    before = 2 * len(symbols)
-    while len(symbols) < (1 - LEAST_GAIN) * before:
-        before = len(symbols)
+    while True:
         pairs = symbols[:-1].astype(np.uint64) << np.uint64(32) | symbols[1:]
         found, counts = np.unique(pairs, return_counts=True)
         frequent = np.flatnonzero(counts >= LEAST_COUNT)

@@ -26,6 +26,17 @@ def test_grammar_round_trip_and_random_access():
     assert len(compress(many.astype("<u4")).sequence) < len(many) / 4
 
 
+def test_no_frequent_pair_is_left():
+    rng = np.random.default_rng(2)
+    ids = rng.integers(0, 40_000, 100_000)
+    for i in range(0, 2_000, 100):
+        ids[i : i + 8] = range(8)
+    grammar = compress(ids.astype("<u4"))
+    pairs = np.stack([grammar.sequence[:-1], grammar.sequence[1:]], axis=1)
+    assert np.unique(pairs, axis=0, return_counts=True)[1].max() < token_files.LEAST_COUNT
+    assert grammar.read().tolist() == ids.tolist()
+
+
 def test_tables_read_back_in_order(spark, tmp_path, monkeypatch):
     texts = ["The cat's hat.", None, "", "<|endoftext|> Ünder x", "the the the " * 500, "A" * 3_000]
     rows = [(i * 7 % 61, texts[i % len(texts)], "x") for i in range(61)] + [(5, "the same id", "x"), (5, "the same id", "x")]
