@@ -3,7 +3,8 @@
 A page is cut into blocks at its block elements. The first pass decides the clear
 blocks: page furniture and lists of links go, long blocks with the function words of
 running text stay. In the second pass short or unclear blocks take the label of the
-nearest decided block. A page that marks its article is searched only there.
+nearest decided block; if none is clearly text, all of them stay. A page that marks its
+article is searched only there.
 """
 
 from __future__ import annotations
@@ -45,6 +46,8 @@ LONG_WORDS = 10
 STOP_DENSITY = 0.2
 LINK_DENSITY = 0.5
 WORD = re.compile(r"[^\W\d_]+")
+# A tag that the end of the page cuts off.
+CUT_TAG = re.compile(r"</?[a-zA-Z][^<>]*\Z")
 
 
 @dataclass
@@ -121,7 +124,7 @@ class BlockReader(HTMLParser):
 def read_blocks(html: str) -> list[Block]:
     """The visible blocks of a page, in order."""
     reader = BlockReader()
-    reader.feed(html)
+    reader.feed(CUT_TAG.sub("", html))
     reader.close()
     reader.end_block()
     return reader.blocks
@@ -151,7 +154,11 @@ def main_text(html: str | None) -> str:
         blocks = [b for b in blocks if b.article]
         # Furniture within an article says nothing about the short blocks around it.
         blocks = [b for b in blocks if b.decided() is not False]
-    kept = inherited([b.decided() for b in blocks], default=marked)
+    labels = [b.decided() for b in blocks]
+    if True not in labels:
+        # Nothing stands out, as on a page of short paragraphs: all but the furniture is text.
+        labels = [label is None for label in labels]
+    kept = inherited(labels, default=False)
     return " ".join(b.text for b, keep in zip(blocks, kept, strict=True) if keep)
 
 

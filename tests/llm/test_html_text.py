@@ -21,6 +21,14 @@ def test_page_without_article_element():
     assert main_text(page) == f"Head {PROSE} Yes. {PROSE}"
 
 
+def test_page_without_a_clear_block():
+    menu = "<nav>Menu</nav><ul><li><a href='/'>Home</a></li></ul>"
+    assert main_text(f"<body>{menu}<p>Open daily.</p><p>Closed in May.</p><footer>Imprint</footer>") == "Open daily. Closed in May."
+    polish = "Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw."
+    assert main_text(f"{menu}<div>{polish}</div>") == polish
+    assert main_text(menu) == ""
+
+
 def test_labels_come_from_the_nearest_neighbour():
     assert inherited([None, True, None, None, False, None], False) == [True, True, True, False, False, False]
     assert inherited([None, None], True) == [True, True]
@@ -30,7 +38,7 @@ def test_labels_come_from_the_nearest_neighbour():
 def test_odd_pages(spark):
     pages = [(1, "u", None), (2, None, ""), (3, "u", "no markup at all"), (4, "u", "<p"), (5, "u", "<article>" + "<p>word</p>" * 50_000), (5, "u", "<article>a</article>")]
     rows = extract_main_text(spark.createDataFrame([(*p, "x") for p in pages], "page_id bigint, url string, html string, text string")).collect()
-    assert sorted((r.page_id, len(r.text)) for r in rows) == [(1, 0), (2, 0), (3, 0), (4, 0), (5, 1), (5, 249_999)]
+    assert sorted((r.page_id, len(r.text)) for r in rows) == [(1, 0), (2, 0), (3, 16), (4, 0), (5, 1), (5, 249_999)]
     assert extract_main_text(spark.createDataFrame([], "page_id bigint, url string, html string")).count() == 0
 
 
