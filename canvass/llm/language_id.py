@@ -61,7 +61,7 @@ def text_vectors(texts: list[str | None]) -> np.ndarray:
     for text in texts:
         slots = letter_slots()[np.frombuffer((text or "").encode("utf-32-le", "replace"), np.uint32)]
         slots = np.concatenate([[0], slots, [0]]).astype(np.int64)
-        slots = slots[(slots != 0) | (np.roll(slots, 1) != 0)]
+        slots = slots[(slots != 0) | (np.concatenate([[1], slots[:-1]]) != 0)]
         codes = sum(slots[i : len(slots) - NGRAM + 1 + i] * (LETTER_VECTORS + 1) ** i for i in range(NGRAM)) if len(slots) >= NGRAM else slots[:0]
         counted.append(np.unique(codes, return_counts=True))
     known = np.unique(np.concatenate([codes for codes, _ in counted])) if counted else np.zeros(0, np.int64)

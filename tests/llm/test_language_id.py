@@ -4,7 +4,7 @@ import os
 
 import numpy as np
 
-from canvass.llm.language_id import DIMENSIONS, identify_languages, language_prototypes, run_language_id
+from canvass.llm.language_id import DIMENSIONS, identify_languages, language_prototypes, predict, run_language_id, text_vectors
 
 SCHEMA = "doc_id bigint, text string, lang string, score string"
 
@@ -32,6 +32,15 @@ def test_odd_texts(spark):
     assert len(found) == len(odd)
 
 
+def test_one_letter_is_enough():
+    names = ["de", "en"]
+    prototypes = dict(zip(names, text_vectors(["ich und du", "a cat and a hat"]), strict=True))
+    found, score = predict(["A", "5 a", " a!", "5 !", " "], prototypes)
+    assert found == ["en"] * 3 + ["und"] * 2
+    assert (score[:3] > 0).all()
+    assert not score[3:].any()
+
+
 def test_nothing_to_learn_from(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert language_prototypes(empty) == {}
