@@ -21,14 +21,14 @@ Documents with equal sets are one vertex throughout, so copies cost nothing.
 
 from __future__ import annotations
 
-import functools
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from canvass.llm.shingles import compare_sets, set_holders, set_id, shingle_overlap_needed, shingle_set, texts_of_sets, with_components
 from canvass.operators.components import component_stars
 from canvass.session import materialise
 
@@ -43,56 +43,6 @@ COMMON_SETS = 8
 MOST_COMMON = 1_000_000
 # Shingles that a task counts together.
 COUNTED_AT_ONCE = 4_000_000
-# Ids of documents to compare that may be broadcast (16 bytes each).
-SENT_DOCUMENTS = 1_000_000
-
-ODD = 0x100000001B3
-LOWER = np.arange(256, dtype=np.uint8)
-LOWER[ord("A") : ord("Z") + 1] += 32
-IS_SPACE = np.isin(np.arange(256), list(b"\t\n\x0b\x0c\r "))
-
-
-def _scatter(hashes: np.ndarray) -> np.ndarray:
-    """Spread 64-bit hashes evenly (the finaliser of SplitMix64)."""
-    hashes = (hashes ^ (hashes >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    hashes = (hashes ^ (hashes >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return hashes ^ (hashes >> np.uint64(31))
-
-
-@functools.cache
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of an odd number modulo 2**64, and of its inverse."""
-    factors = np.repeat(np.array([[ODD], [pow(ODD, -1, 1 << 64)]], np.uint64), size, axis=1)
-    factors[:, 0] = 1
-    up, down = np.cumprod(factors, axis=1, dtype=np.uint64)
-    return up, down
-
-
-def shingle_set(text: str | None) -> np.ndarray:
-    """The distinct shingles of a text as sorted 64-bit hashes.
-
-    Words are runs of anything but ASCII white space, with A-Z in lower case. A text of
-    fewer than five words is one shingle; one without words has none.
-    """
-    data = LOWER[np.frombuffer((text or "").encode("utf-8", "replace"), np.uint8)]
-    inside = np.concatenate([[False], ~IS_SPACE[data], [False]])
-    edges = np.flatnonzero(inside[1:] != inside[:-1])
-    starts, ends = edges[::2], edges[1::2]
-    if not len(starts):
-        return np.zeros(0, np.int64)
-    up, down = _powers(1 << max(12, len(data).bit_length()))
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((data + np.uint64(1)) * up[: len(data)], dtype=np.uint64)])
-    words = _scatter((sums[ends] - sums[starts]) * down[starts])
-    n = min(WORDS, len(words))
-    shingles = np.zeros(len(words) - n + 1, np.uint64)
-    for i in range(n):
-        shingles = shingles * np.uint64(ODD) + words[i : len(shingles) + i]
-    return np.unique(_scatter(shingles).view(np.int64))
-
-
-def set_id(shingles: np.ndarray) -> int:
-    """A 64-bit fingerprint of a set, equal for equal sets."""
-    return int(_scatter(np.uint64([_scatter(shingles.view(np.uint64)).sum(dtype=np.uint64) + np.uint64(len(shingles))])).view(np.int64)[0])
 
 
 def anchor_count(n: int) -> int:
@@ -112,7 +62,7 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return pa.RecordBatch.from_arrays([nulls, nulls, pa.array(counts[keep]), pa.array(shingles[keep])], names=["doc_id", "set_id", "n", "shingle"])
 
     for batch in batches:
-        sets = [shingle_set(text.as_py()) for text in batch["text"]]
+        sets = [shingle_set(text.as_py(), WORDS) for text in batch["text"]]
         ids = [set_id(s) for s in sets]
         sizes = pa.array([len(s) for s in sets], pa.int64())
         yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(ids, pa.int64()), sizes, pa.nulls(len(ids), pa.int64())], names=["doc_id", "set_id", "n", "shingle"])
@@ -128,7 +78,8 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _anchors(docs: DataFrame, common: np.ndarray) -> DataFrame:
-    """The anchors of every set, common shingles last: ``anchor``, ``set_id``, ``n``."""
+    """The anchors of every set, common shingles last: ``anchor``, ``set_id``, ``n`` and how
+    many shingles are ``left`` from there on."""
     shared = docs.sparkSession.sparkContext.broadcast(common)
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,7 +88,7 @@ def _anchors(docs: DataFrame, common: np.ndarray) -> DataFrame:
         for batch in batches:
             found, ids, sizes = [], [], []
             for text in batch["text"]:
-                shingles = shingle_set(text.as_py())
+                shingles = shingle_set(text.as_py(), WORDS)
                 if not len(shingles) or (i := set_id(shingles)) in seen:
                     continue
                 seen.add(i)
@@ -148,24 +99,27 @@ def _anchors(docs: DataFrame, common: np.ndarray) -> DataFrame:
                 ids.append(i)
                 sizes.append(len(shingles))
             lengths = [len(f) for f in found]
-            columns = [np.concatenate([np.zeros(0, np.int64), *found]), np.repeat(np.array(ids, np.int64), lengths), np.repeat(np.array(sizes, np.int32), lengths)]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["anchor", "set_id", "n"])
+            n = np.repeat(np.array(sizes, np.int32), lengths)
+            left = np.concatenate([np.zeros(0, np.int32), *(size - np.arange(k, dtype=np.int32) for size, k in zip(sizes, lengths, strict=True))])
+            columns = [np.concatenate([np.zeros(0, np.int64), *found]), np.repeat(np.array(ids, np.int64), lengths), n, left]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["anchor", "set_id", "n", "left"])
 
-    return docs.select("text").mapInArrow(anchors, "anchor bigint, set_id bigint, n int")
+    return docs.select("text").mapInArrow(anchors, "anchor bigint, set_id bigint, n int, left int")
 
 
 def _pivot_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pair the sets of each region with its first ones.
 
     Takes anchors in order and returns pairs (``a``, ``b``) with the number of anchors
-    they were found by. For regions with more sets than were paired with all others, it
-    also returns a row per set with the region's ``anchor`` and first pivot ``a``.
+    they were found by and how many shingles are ``left`` from there on in both. For
+    regions with more sets than were paired with all others, it also returns a row per set
+    with the region's ``anchor`` and first pivot ``a``.
     """
-    none = np.zeros((3, 0), np.int64)
+    none = np.zeros((4, 0), np.int64)
     # The first sets of the region at the end of the last batch, and that batch's last row.
     head, last = none, none
     for batch in batches:
-        rows = np.stack([batch[c].to_numpy().astype(np.int64) for c in ("anchor", "set_id", "n")])
+        rows = np.stack([batch[c].to_numpy().astype(np.int64) for c in ("anchor", "set_id", "n", "left")])
         if not rows.shape[1]:
             continue
         before = np.concatenate([last, rows], axis=1)
@@ -173,7 +127,7 @@ def _pivot_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fresh[rows.shape[1] - before.shape[1] + 1 :] = (before[:2, 1:] != before[:2, :-1]).any(axis=0)
         last = rows[:, -1:]
         rows = np.concatenate([head, rows[:, fresh]], axis=1)
-        anchor, ids, n = rows
+        anchor, ids, n, left = rows
         place = np.arange(len(anchor))
         starts = np.maximum.accumulate(np.where(np.concatenate([[True], anchor[1:] != anchor[:-1]]), place, 0))
         new = place >= head.shape[1]
@@ -183,57 +137,36 @@ def _pivot_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             pivot = starts[later] + k
             near = 100 * np.minimum(n[later], n[pivot]) >= SIMILARITY * np.maximum(n[later], n[pivot])
             later, pivot = later[near], pivot[near]
-            pairs = np.stack([ids[pivot], ids[later], n[pivot], n[later]])
+            pairs = np.stack([ids[pivot], ids[later], n[pivot], n[later], np.minimum(left[pivot], left[later])])
             yield _pair_batch(pairs, np.ones(len(later), np.int64), None)
         # Rows past the pivots. One alone has met all others, so it counts from the second on.
         crowd = np.flatnonzero(new & (rank > PIVOTS))
         crowd = np.concatenate([crowd[rank[crowd] == PIVOTS + 1] - 1, crowd])
-        yield _pair_batch(np.stack([ids[starts[crowd]], ids[crowd], n[starts[crowd]], n[crowd]]), np.zeros(len(crowd), np.int64), anchor[crowd])
+        yield _pair_batch(np.stack([ids[starts[crowd]], ids[crowd], n[starts[crowd]], n[crowd], left[crowd]]), np.zeros(len(crowd), np.int64), anchor[crowd])
         first = starts[-1]
         head = rows[:, first : first + PIVOTS + 1]
 
 
 def _pair_batch(pairs: np.ndarray, anchors: np.ndarray, region: np.ndarray | None) -> pa.RecordBatch:
     where = pa.nulls(pairs.shape[1], pa.int64()) if region is None else pa.array(region)
-    return pa.RecordBatch.from_arrays([*(pa.array(c) for c in pairs), pa.array(anchors), where], names=["a", "b", "n_a", "n_b", "anchors", "region"])
+    return pa.RecordBatch.from_arrays([*(pa.array(c) for c in pairs), pa.array(anchors), where], names=["a", "b", "n_a", "n_b", "left", "anchors", "region"])
 
 
-def _compare(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The exact distance of each pair of sets: ``a``, ``b``, ``distance``, ``linked``."""
+def _likely(pairs: DataFrame, crowd: DataFrame) -> DataFrame:
+    """The pairs that may share enough shingles: ``a``, ``b``.
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, first = None, None
-        for batch in batches:
-            rows = []
-            for a, b, text_a, text_b in zip(*(batch[c] for c in ("a", "b", "text_a", "text_b")), strict=True):
-                if text_a != held:
-                    held, first = text_a, shingle_set(text_a.as_py())
-                second = shingle_set(text_b.as_py())
-                # Rows that share a doc_id may differ in text; only that of the set counts.
-                if (set_id(first), set_id(second)) == (a.as_py(), b.as_py()):
-                    shared = len(np.intersect1d(first, second, assume_unique=True))
-                    union = len(first) + len(second) - shared
-                    rows.append((a.as_py(), b.as_py(), 1 - shared / union, 100 * shared >= SIMILARITY * union))
-            columns = zip(*rows, strict=True) if rows else [[]] * 4
-            types = (pa.int64(), pa.int64(), pa.float64(), pa.bool_())
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=["a", "b", "distance", "linked"])
-
-    def side(name: str) -> DataFrame:
-        return texts.select(F.col("set_id").alias(name), F.col("text").alias(f"text_{name}"))
-
-    both = pairs.select("a", "b").join(side("b"), "b").join(side("a"), "a").sortWithinPartitions("a")
-    return both.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a bigint, b bigint, distance double, linked boolean")
-
-
-def _possible(anchors: Column) -> Column:
-    """False for pairs that share too few anchors to share enough shingles.
-
-    Up to the end of the prefix that ends first, the anchors are all that a pair has in
-    common; the rest of that set is what it could share at most.
+    No more can be shared than is left from the first common shingle on. And up to the end
+    of the prefix that ends first, the anchors are all that a pair has in common, the rest
+    of that set what it could share at most. Sets that both stand in a crowd may have met
+    there uncounted, so the second rule does not judge them.
     """
-    needed = F.ceil(SIMILARITY * (F.col("n_a") + F.col("n_b")) / (100 + SIMILARITY))
-    larger = F.greatest("n_a", "n_b")
-    return anchors + F.ceil(SIMILARITY * larger / 100) - 1 >= needed
+    needed = shingle_overlap_needed("n_a", "n_b", SIMILARITY)
+    pairs = materialise(pairs.groupBy("a", "b", "n_a", "n_b").agg(F.sum("anchors").alias("anchors"), F.max("left").alias("left")).where(F.col("left") >= needed), "shingle_pairs")
+    enough = F.col("anchors") + F.ceil(SIMILARITY * F.greatest("n_a", "n_b") / 100) - 1 >= needed
+    uncounted = pairs.where(~enough)
+    for side in "ab":
+        uncounted = uncounted.join(crowd.select(F.col("set_id").alias(side)), side, "left_semi")
+    return pairs.where(enough).select("a", "b").union(uncounted.select("a", "b"))
 
 
 def link_documents(docs: DataFrame) -> DataFrame:
@@ -250,42 +183,19 @@ def link_documents(docs: DataFrame) -> DataFrame:
     common = [r.shingle for r in counted.orderBy(F.desc("n"), "shingle").limit(MOST_COMMON).select("shingle").collect()]
 
     anchors = _anchors(docs, np.sort(np.array(common, np.int64))).repartition("anchor").sortWithinPartitions("anchor", "set_id")
-    paired = materialise(anchors.mapInArrow(_pivot_pairs, "a bigint, b bigint, n_a bigint, n_b bigint, anchors bigint, region bigint"), "shingle_pairs")
-    crowd = paired.where("region IS NOT NULL").select(F.col("a").alias("pivot"), F.col("b").alias("set_id"), F.col("n_b").alias("n")).distinct()
-    crowded = crowd.select(F.col("pivot").alias("a")).distinct().withColumn("crowded", F.lit(True))
-    candidates = (
-        paired.where("region IS NULL")
-        .groupBy("a", "b", "n_a", "n_b")
-        .agg(F.sum("anchors").alias("anchors"))
-        .join(crowded, "a", "left")
-        .where(F.col("crowded").isNotNull() | _possible(F.col("anchors")))
-    )
-    holders = sets.where("n > 0").groupBy("set_id").agg(F.min_by(F.struct("doc_id"), "doc_id").alias("doc")).select("set_id", "doc.doc_id")
-    first = materialise(_compare(candidates, _texts(docs, holders, candidates)), "shingle_links")
-    links = first.where("linked").select(F.col("a").alias("src"), F.col("b").alias("dst"))
+    paired = materialise(anchors.mapInArrow(_pivot_pairs, "a bigint, b bigint, n_a bigint, n_b bigint, left bigint, anchors bigint, region bigint"), "shingle_pairs")
+    crowd = paired.where("region IS NOT NULL").groupBy(F.col("a").alias("pivot"), F.col("b").alias("set_id"), F.col("n_b").alias("n")).agg(F.max("left").alias("left"))
+    candidates = materialise(_likely(paired.where("region IS NULL"), crowd), "shingle_pairs")
+    holders = materialise(set_holders(sets), "set_holders")
+    first = materialise(compare_sets(candidates, texts_of_sets(docs, holders, candidates), WORDS, SIMILARITY), "shingle_links")
+    links = first.where("linked").select("a", "b")
     # Most of what the pivots left over links with one of a few probes, the rest is
     # compared with all.
     for probes in (PROBES, None) if not crowd.isEmpty() else ():
-        rest = materialise(_left_over(crowd, first, component_stars(links), probes), "shingle_pairs")
-        links = materialise(links.union(_compare(rest, _texts(docs, holders, rest)).where("linked").select("a", "b")), "shingle_links")
-
-    groups = component_stars(links).withColumnRenamed("vertex", "set_id")
-    members = sets.join(groups, "set_id", "left").withColumn("group", F.when(F.col("n") > 0, F.coalesce("component", "set_id")))
-    smallest = members.where("group IS NOT NULL").groupBy("group").agg(F.min("doc_id").alias("smallest"))
-    return members.join(smallest, "group", "left").select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("smallest", "doc_id").alias("component_id"))
-
-
-def _texts(docs: DataFrame, holders: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The text of one document for each set that a pair names: ``set_id``, ``text``.
-
-    Up to ``SENT_DOCUMENTS`` ids are sent to the texts, so that only the texts needed are
-    shuffled; beyond, the two are joined by a shuffle of all.
-    """
-    named = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
-    needed = materialise(holders.join(named, "set_id"), "compared_documents")
-    if needed.count() <= SENT_DOCUMENTS:
-        needed = F.broadcast(needed)
-    return docs.join(needed, "doc_id").select("set_id", "text")
+        stars = component_stars(links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
+        rest = materialise(_left_over(crowd, first, stars, probes), "shingle_pairs")
+        links = materialise(links.union(compare_sets(rest, texts_of_sets(docs, holders, rest), WORDS, SIMILARITY).where("linked").select("a", "b")), "shingle_links")
+    return with_components(sets, holders, links)
 
 
 def _left_over(crowd: DataFrame, compared: DataFrame, components: DataFrame, probes: int | None) -> DataFrame:
@@ -293,7 +203,8 @@ def _left_over(crowd: DataFrame, compared: DataFrame, components: DataFrame, pro
 
     Regions with the same first pivot are taken together. In each, the documents outside
     the largest component are paired with those of other components, within the triangle
-    inequality's window; with ``probes``, only with so many of the largest component.
+    inequality's window and if both have enough shingles left from the region's first
+    anchor on; with ``probes``, only with so many of the largest component.
     """
     distance = compared.select(F.col("a").alias("pivot"), F.col("b").alias("set_id"), "distance")
     placed = (
@@ -317,7 +228,8 @@ def _left_over(crowd: DataFrame, compared: DataFrame, components: DataFrame, pro
     sizes = 100 * F.least("a.n", "b.n") >= SIMILARITY * F.greatest("a.n", "b.n")
     once = (F.col("b.component") == F.col("b.largest")) | (F.col("a.set_id") < F.col("b.set_id"))
     apart = (F.col("a.pivot") == F.col("b.pivot")) & (F.col("a.component") != F.col("b.component"))
-    return a.join(b, apart & window & sizes & once).select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b")).distinct()
+    needed = F.ceil(SIMILARITY * (F.col("a.n") + F.col("b.n")) / (100 + SIMILARITY))
+    return a.join(b, apart & window & sizes & once & (F.least("a.left", "b.left") >= needed)).select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b")).distinct()
 
 
 def run_jaccard_join(spark: SparkSession, folder: str) -> DataFrame:

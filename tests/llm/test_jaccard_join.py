@@ -1,61 +1,19 @@
 """The Jaccard join against brute force over all pairs."""
 
 import os
-import random
-import re
 
 import pytest
 
 from canvass.llm import jaccard_join
-from canvass.llm.jaccard_join import PIVOTS, link_documents, run_jaccard_join, set_id, shingle_set
+from canvass.llm.jaccard_join import PIVOTS, link_documents, run_jaccard_join
+from canvass.llm.shingles import set_id, shingle_set
+from tests.llm.similar_texts import brute_force, corpus
 
 SCHEMA = "doc_id bigint, text string, n string"
 
 
-def shingles(text):
-    words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
-    return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
-
-
-def brute_force(docs):
-    """(doc_id, n_shingles, component_id) of every row."""
-    sets = [(i, shingles(t)) for i, t in docs]
-    parent = {i: i for i, _ in docs}
-
-    def root(i):
-        while parent[i] != i:
-            i = parent[i]
-        return i
-
-    for k, (i, a) in enumerate(sets):
-        for j, b in sets[:k]:
-            if a and b and 100 * len(a & b) >= 75 * len(a | b):
-                low, high = sorted((root(i), root(j)))
-                parent[high] = low
-    return sorted((i, len(s), root(i)) for i, s in sets)
-
-
-def edited(rng, words, edits):
-    words = list(words)
-    for _ in range(edits):
-        words[rng.randrange(len(words))] = f"new{rng.randrange(10**6)}"
-    return " ".join(words)
-
-
-def corpus(seed, families, size, passages):
-    """Made-up documents: families of near copies, and texts that share passages."""
-    rng = random.Random(seed)
-    vocabulary = [f"w{i}" for i in range(3000)]
-    shared = [[rng.choice(vocabulary) for _ in range(55)] for _ in range(3)]
-    texts = []
-    for _ in range(families):
-        base = [rng.choice(vocabulary) for _ in range(rng.choice([3, 6, 60, 200]))]
-        texts += [edited(rng, base, rng.randint(0, len(base) // 20)) for _ in range(size)]
-    for _ in range(passages):
-        texts.append(" ".join([*rng.choice(shared), *(rng.choice(vocabulary) for _ in range(rng.randint(0, 60)))]))
-    texts += [None, "", " \n\t", "one", "ONE ", "one two", "a b c d e", "A\tb c\n\nd e", texts[0], texts[0]]
-    rng.shuffle(texts)
-    return list(enumerate(texts))
+def expected_groups(docs):
+    return brute_force(docs, 5, 75)
 
 
 @pytest.mark.parametrize(("families", "size", "passages", "common"), [(12, 30, 150, 8), (3, 120, 60, 8), (40, 4, 0, 2), (3, 80, 100, 10**9)])
@@ -63,7 +21,7 @@ def test_groups_match_brute_force(spark, monkeypatch, families, size, passages,
     monkeypatch.setattr(jaccard_join, "COMMON_SETS", common)
     docs = corpus(families, families, size, passages)
     frame = spark.createDataFrame([(i, t, "x") for i, t in docs] + [(3, docs[3][1], "x")], SCHEMA).repartition(3)
-    assert sorted(map(tuple, link_documents(frame).collect())) == brute_force([*docs, docs[3]])
+    assert sorted(map(tuple, link_documents(frame).collect())) == expected_groups([*docs, docs[3]])
 
 
 def test_first_set_past_the_pivots_meets_all_others(spark):
@@ -73,7 +31,7 @@ def test_first_set_past_the_pivots_meets_all_others(spark):
         word = lambda *parts: "-".join(map(str, (seed, *parts)))
         template, alike = [word("t", i) for i in range(89)], [word("s", i) for i in range(3)]
         texts = [" ".join([*template, *(alike if k < 2 else []), *(word(k, i) for i in range(12 if k < 2 else 15))]) for k in range(12)]
-        order = sorted(range(12), key=lambda k: set_id(shingle_set(texts[k])))
+        order = sorted(range(12), key=lambda k: set_id(shingle_set(texts[k], 5)))
         places = {order.index(0), order.index(1)}
         if PIVOTS in places:
             families.setdefault(frozenset(places), texts)
@@ -81,7 +39,7 @@ def test_first_set_past_the_pivots_meets_all_others(spark):
             break
     assert len(families) == 11
     docs = list(enumerate(t for texts in families.values() for t in texts))
-    expected = brute_force(docs)
+    expected = expected_groups(docs)
     assert len({c for *_, c in expected}) == 11 * 11
     frame = spark.createDataFrame([(i, t, "x") for i, t in docs], SCHEMA)
     assert sorted(map(tuple, link_documents(frame).collect())) == expected
@@ -90,7 +48,7 @@ def test_first_set_past_the_pivots_meets_all_others(spark):
 def test_documents_match_brute_force(spark, test_data_dir):
     folder = os.path.join(test_data_dir, "sf0.001")
     docs = [(r.doc_id, r.text) for r in spark.read.parquet(f"{folder}/documents.parquet").collect()]
-    assert sorted(map(tuple, run_jaccard_join(spark, folder).collect())) == brute_force(docs)
+    assert sorted(map(tuple, run_jaccard_join(spark, folder).collect())) == expected_groups(docs)
 
 
 def test_empty_table(spark):
