@@ -40,8 +40,10 @@ BLOCK_TOKENS = 1_000_000
 # New symbols start here, above every vocabulary.
 FIRST_RULE = 1 << 20
 # A round replaces up to so many pairs at once; each must occur this often.
-PAIRS_A_ROUND = 4096
+PAIRS_A_ROUND = 16384
 LEAST_COUNT = 16
+# Slots for looking up the pairs of a round; of two in one slot, one waits a round.
+SLOT_BITS = 20
 BLOCK_SCHEMA = (
     "shard int, block int, first_doc bigint, doc_ids array<bigint>, n_tokens array<bigint>, "
     "sequence binary, rules binary, lengths binary"
@@ -80,6 +82,10 @@ class Grammar:
         return symbols[start - skipped : stop - skipped]
 
 
+def _slot(pairs: np.ndarray) -> np.ndarray:
+    return (pairs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - SLOT_BITS)
+
+
 def compress(ids: np.ndarray) -> Grammar:
     """Replace frequent pairs of neighbours by new symbols until none is left."""
     symbols = ids.astype("<u4")
@@ -93,8 +99,11 @@ def compress(ids: np.ndarray) -> Grammar:
             break
         if len(frequent) > PAIRS_A_ROUND:
             frequent = np.sort(frequent[np.argsort(counts[frequent], kind="stable")[-PAIRS_A_ROUND:]])
-        chosen = found[frequent]
-        rule = np.searchsorted(chosen, pairs).clip(max=len(chosen) - 1)
+        slots = np.zeros(1 << SLOT_BITS, np.int32)
+        slots[_slot(found[frequent])] = np.arange(len(frequent))
+        chosen = found[frequent[np.unique(slots[_slot(found[frequent])])]]
+        slots[_slot(chosen)] = np.arange(len(chosen))
+        rule = slots[_slot(pairs)]
         hits = np.flatnonzero(chosen[rule] == pairs)
         # Of hits that overlap in a row, every second one is replaced.
         starts = np.maximum.accumulate(np.where(np.diff(hits, prepend=-2) > 1, np.arange(len(hits)), 0))

@@ -19,8 +19,13 @@ WORD = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
 # Both tokenizers also split where punctuation follows a letter.
 PUNCTUATED = re.compile(r"(.*[^\W\d_])([.,;:!?]+)", re.DOTALL)
 
-# A worker's cache is emptied when it holds this many words (about 100 MB).
-CACHED_WORDS = 500_000
+# Letters whose lower case and composition are the same everywhere.
+LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
+# Characters that Python's ``split`` takes for white space and the tokenizers do not.
+SEPARATORS = "\x1c\x1d\x1e\x1f"
+
+# A worker's cache is emptied when it holds this many words (about 35 MB).
+CACHED_WORDS = 200_000
 LONGEST_CACHED = 64
 
 
@@ -32,9 +37,19 @@ class WordEncoder(dict):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        # Where white space leaves no trace in the ids, it only parts the words. Such a
+        # tokenizer also lower-cases and then looks at each run of letters by itself.
+        self.drops_space = not self.tokenizer.encode(" \n\t", add_special_tokens=False).ids
+        self.model = self.tokenizer.model
+        self.characters = {b: c for c, b in byte_alphabet().items()}
 
     def __missing__(self, word: str) -> bytes:
-        if parts := PUNCTUATED.fullmatch(word):
+        if self.drops_space and LETTERS.fullmatch(word):
+            # The rest of the tokenizer takes four times as long as the model alone.
+            lower = word.lower()
+            known = lower if lower.isascii() else lower.encode().decode("latin-1").translate(self.characters)
+            encoded = b"".join(token.id.to_bytes(4, "little") for token in self.model.tokenize(known))
+        elif parts := PUNCTUATED.fullmatch(word):
             encoded = self[parts[1]] + self[parts[2]]
         else:
             encoded = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
@@ -46,7 +61,9 @@ class WordEncoder(dict):
 
     def encode(self, text: str | None) -> np.ndarray:
         """The ids of ``text``; none for a null or empty text."""
-        return np.frombuffer(b"".join(map(self.__getitem__, WORD.findall(text or ""))), "<u4")
+        text = text or ""
+        apart = self.drops_space and not any(c in text for c in SEPARATORS)
+        return np.frombuffer(b"".join(map(self.__getitem__, text.split() if apart else WORD.findall(text))), "<u4")
 
 
 @functools.cache

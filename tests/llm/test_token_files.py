@@ -8,6 +8,7 @@ from tokenizers import Tokenizer
 
 from canvass.llm import token_files
 from canvass.llm.token_files import compress, read_token_files, write_token_files
+from canvass.llm.tokenizer import WordEncoder
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 SCHEMA = "doc_id bigint, text string, start string"
@@ -56,3 +57,22 @@ def test_tables_read_back_in_order(spark, tmp_path, monkeypatch):
 def test_empty_table(spark, tmp_path):
     write_token_files(spark.createDataFrame([], SCHEMA), f"{tmp_path}/files", FILE)
     assert read_token_files(spark, f"{tmp_path}/files").count() == 0
+
+
+def test_words_parted_by_white_space_encode_like_whole_texts():
+    encoder, whole = WordEncoder(FILE), Tokenizer.from_file(FILE)
+    assert encoder.drops_space
+    parts = ["Don't", "ÑEZLL", "é", "é", "́", "ΣΑΣ", "İstanbul", "x1y2", "...", "a.b", "<|endoftext|>", "</w>", "日本語", "﻿", "'s", "ﬁ"]
+    for gap in (*" \t\n\v\f\r\x85\xa0\u1680\u2003\u2028\u202f\u3000", " \n ", "\x1c", " \x1f"):
+        for i, part in enumerate(parts):
+            text = gap.join([part, *parts[i:], ""])
+            assert encoder.encode(text).tolist() == whole.encode(text, add_special_tokens=False).ids, (gap, part)
+
+
+def test_runs_of_letters_encode_like_whole_texts():
+    encoder, whole = WordEncoder(FILE), Tokenizer.from_file(FILE)
+    letters = [chr(c) for c in range(256) if chr(c).isalpha()]
+    rng = np.random.default_rng(3)
+    words = letters + [a + b for a in letters for b in "aZé"] + ["".join(rng.choice(letters, n)) for n in rng.integers(2, 70, 3_000)]
+    for word in words:
+        assert encoder[word] == np.array(whole.encode(word, add_special_tokens=False).ids, "<u4").tobytes(), word
