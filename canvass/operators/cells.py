@@ -11,7 +11,9 @@ aggregation, which also absorbs hot cells such as a tag carried by most response
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from canvass.functions.expressions import SCALE, cell_score, ratio
@@ -44,20 +46,24 @@ def cell_pairs(
     catalog: DataFrame | None = None,
     surveys: DataFrame | None = None,
     labelled: bool = True,
+    carry: Sequence[Column] = (),
 ) -> DataFrame:
     """One row per (response, usable tag) of the report's joined set.
 
     Responses must name a reportable survey and a labelled segment of their own
     organization; tags must be labelled and of that organization. ``surveys`` (keys
     organization_id, survey_id) narrows the surveys further. Columns: organization_id,
-    survey_id, filter_id, segment_id, response_id, submitted, answer, copies. Without
-    ``labelled`` neither the survey's question nor the labels are looked at.
+    survey_id, filter_id, segment_id, response_id, submitted, answer, copies, and those
+    of ``carry``, expressions on the responses table. Without ``labelled`` neither the
+    survey's question nor the labels are looked at.
     """
-    facts = response_facts(tables).where(
+    facts = response_facts(tables, *carry).where(
         F.col("survey_id").isNotNull() & F.col("segment_id").isNotNull()
     )
+    known = {"response_id", ORG, "submitted", "answer"}
+    carried = [c for c in facts.columns if c not in known]
     if not labelled:
-        return tagged_pairs(tables, facts, ["survey_id", "segment_id"])
+        return tagged_pairs(tables, facts, carried)
     if catalog is None:
         catalog = survey_catalog(tables)
     keep_surveys = reportable_surveys(catalog)
@@ -74,7 +80,7 @@ def cell_pairs(
         facts, keep_segments, [ORG, "segment_id"], "left_semi",
         broadcast=tables.broadcastable("segments"), salt_by="response_id",
     )
-    return tagged_pairs(tables, facts, ["survey_id", "segment_id"], require_label=True)
+    return tagged_pairs(tables, facts, carried, require_label=True)
 
 
 def tagged_pairs(
@@ -96,8 +102,9 @@ def tagged_pairs(
     ).agg(F.count(F.lit(1)).alias("copies"))
 
 
-def totals_of_pairs(pairs: DataFrame, keys: list[str]) -> DataFrame:
-    """responses (distinct), submitted and score_sum of pair rows grouped by ``keys``.
+def totals_of_pairs(pairs: DataFrame, keys: list[str], *more: Column) -> DataFrame:
+    """responses (distinct), submitted and score_sum of pair rows grouped by ``keys``, and
+    ``more`` aggregates.
 
     Exact only when ``keys`` include filter_id, so each pair row is a distinct response.
     """
@@ -105,6 +112,7 @@ def totals_of_pairs(pairs: DataFrame, keys: list[str]) -> DataFrame:
         F.count(F.lit(1)).alias("responses"),
         F.sum(F.col("submitted") * F.col("copies")).alias("submitted"),
         F.coalesce(F.sum(F.col("answer") * F.col("copies")), F.lit(0)).cast("long").alias("score_sum"),
+        *more,
     )
 
 

@@ -7,7 +7,7 @@ or tag never matches a response.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from canvass.functions.expressions import (
@@ -66,11 +66,11 @@ def survey_catalog(tables: SurveyTables) -> DataFrame:
     )
 
 
-def response_facts(tables: SurveyTables) -> DataFrame:
+def response_facts(tables: SurveyTables, *more: Column) -> DataFrame:
     """Every response, submitted or not.
 
     Columns: response_id, organization_id, survey_id, segment_id, answer, submitted
-    (1 when submitted_at is set).
+    (1 when submitted_at is set) and those of ``more``, expressions on the table.
     """
     return tables.responses.select(
         F.col("id").alias("response_id"),
@@ -79,6 +79,7 @@ def response_facts(tables: SurveyTables) -> DataFrame:
         "segment_id",
         F.col("question_response_integer").alias("answer"),
         submitted_flag("submitted_at").alias("submitted"),
+        *more,
     )
 
 

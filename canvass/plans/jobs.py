@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from canvass.functions.expressions import BOOLEAN_VALUES, SCALE_VALUES
 from canvass.operators.histograms import shares_of
+from canvass.plans.customers import tables_by_customer
 from canvass.plans.distributions import (
     BOOLEAN_ANSWER_COUNTS_SQL,
     BOOLEAN_ANSWER_SHARES_SQL,
@@ -30,7 +31,12 @@ from canvass.sinks.csv_reports import (
     DISTRIBUTION_FILES,
     REPORT_ORDER,
     clear_organizations,
+    csv_line,
+    distribution_file_columns,
     distribution_file_frame,
+    folders_of,
+    replace_file_sets,
+    report_file_columns,
     report_file_frame,
     write_csv,
     write_partitioned_by_organization,
@@ -126,6 +132,41 @@ def run_all_organizations_export(spark: SparkSession, path: str) -> DataFrame:
     return all_organizations_export(read_parquet_tables(spark, path), out)
 
 
+def customer_deliveries(tables: SurveyTables, customers: DataFrame, owners: DataFrame, out_dir: str) -> DataFrame:
+    """Write the five report files of every customer and return what was written:
+    ``customer_id``, ``report`` and ``rows_written``, five rows per customer.
+
+    ``customers`` has a ``customer_id`` per row, ``owners`` the ``customer_id`` of each
+    ``organization_id``. The files, ``out_dir/customer_id=<id>/report=<name>/part-*``, are
+    CSV with the columns of the weekly files. One without rows holds its header only. All
+    are replaced together once the last is complete. A customer of an earlier run who is
+    no longer among ``customers`` keeps files with only a header.
+    """
+    spark = tables.spark
+    owned = tables_by_customer(tables, owners)
+    frames = _distributions(owned, None)
+    frames["segment_report"] = _materialise(segment_report(owned))
+    shown = {"segment_report": report_file_columns()}
+    for kind in ("boolean", "scale"):
+        shown |= {f"{kind}_{measure}s": distribution_file_columns(kind, measure) for measure in ("count", "share")}
+
+    # A header is a line without ids, so it is sorted before all others.
+    none = [F.lit(None).cast("bigint").alias(c) for c in REPORT_ORDER]
+    headers = F.array(*(F.struct(F.lit(name).alias("report"), F.lit(",".join(frames[name].select(columns).columns)).alias("line")) for name, columns in shown.items()))
+    wanted = customers.select(F.col("customer_id").cast("bigint")).distinct()
+    out = out_dir.rstrip("/")
+    earlier = spark.createDataFrame([(int(i),) for i in folders_of(spark, out, "customer_id")], "customer_id bigint")
+    lines = wanted.union(earlier).distinct().select("customer_id", F.inline(headers)).select("customer_id", "report", *none, "line")
+    for name, columns in shown.items():
+        ids = [F.col(c) if c in frames[name].columns else F.lit(None).cast("bigint").alias(c) for c in REPORT_ORDER]
+        rows = frames[name].where(F.col(ORG).isNotNull())
+        lines = lines.union(rows.select(F.col(ORG), F.lit(name), *ids, csv_line(*columns)))
+    lines = _materialise(lines)
+    replace_file_sets(lines, out, ["customer_id", "report"], REPORT_ORDER)
+    written = lines.groupBy("customer_id", "report").agg((F.count("line") - 1).alias("rows_written"))
+    return written.join(wanted, "customer_id", "left_semi")
+
+
 # Reference SQL (DuckDB) for the tests: the rows the jobs return.
 
 def _jobs_sql():

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canvass.functions.expressions import BOOLEAN_VALUES, SCALE_VALUES
@@ -54,21 +54,29 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
+def report_file_columns() -> list[Column]:
+    """The columns of the weekly report file under their display headers."""
+    return [F.col(c).alias(h) for c, h in REPORT_HEADERS]
+
+
+def distribution_file_columns(kind: str, measure: str) -> list[Column]:
+    """The columns of a distribution file: date, one per value, and ``nan`` for none."""
+    values = BOOLEAN_VALUES if kind == "boolean" else SCALE_VALUES
+    shown = [F.col(f"{measure}_{v}").alias(str(v)) for v in values]
+    return [F.col("survey_day").alias("date"), *shown, F.col(f"{measure}_null").alias("nan")]
+
+
 def report_file_frame(report: DataFrame) -> DataFrame:
     """The segment report as the weekly file shows it: display headers, ordered by
     survey, tag and segment id in one partition (one organization's aggregated cells)."""
     ordered = report.repartition(1).sortWithinPartitions(*REPORT_ORDER)
-    return ordered.select([F.col(c).alias(h) for c, h in REPORT_HEADERS])
+    return ordered.select(report_file_columns())
 
 
 def distribution_file_frame(df: DataFrame, kind: str, measure: str) -> DataFrame:
     """A distribution as the weekly file shows it: date, one column per value, then the
     null bucket named ``nan``, ordered by survey id in one partition."""
-    values = BOOLEAN_VALUES if kind == "boolean" else SCALE_VALUES
-    cols = [F.col("survey_day").alias("date")]
-    cols += [F.col(f"{measure}_{v}").alias(str(v)) for v in values]
-    cols.append(F.col(f"{measure}_null").alias("nan"))
-    return df.repartition(1).sortWithinPartitions("survey_id").select(cols)
+    return df.repartition(1).sortWithinPartitions("survey_id").select(distribution_file_columns(kind, measure))
 
 
 def write_partitioned_by_organization(df: DataFrame, path: str, order: list[str]) -> None:
@@ -96,6 +104,31 @@ def write_partitioned_by_organization(df: DataFrame, path: str, order: list[str]
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 
 
+def csv_line(*columns: Column) -> Column:
+    """The columns of a row as one line of a CSV file."""
+    return F.to_csv(F.struct(*columns), {k: v for k, v in CSV_OPTIONS.items() if k not in ("header", "encoding")})
+
+
+def replace_file_sets(lines: DataFrame, path: str, keys: list[str], order: list[str]) -> None:
+    """Write the column ``line`` as text, one file in the folder of each set of ``keys``,
+    and replace all those folders together.
+
+    Spark writes the files aside and moves them into place when all are complete, so a run
+    that fails leaves the earlier files as they were. ``order`` sorts the lines of a file,
+    nulls first.
+    """
+    files = lines.repartition(*keys).sortWithinPartitions(*keys, *order).select(*keys, "line")
+    files.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*keys).text(path)
+
+
+def folders_of(spark: SparkSession, path: str, key: str) -> list[str]:
+    """The values of ``key`` among the folders ``<key>=<value>`` of ``path``, if any."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    names = [f.getPath().getName() for f in files.listStatus(folder)] if files.exists(folder) else []
+    return [n.removeprefix(f"{key}=") for n in names if n.startswith(f"{key}=")]
+
+
 def clear_organizations(df: DataFrame, path: str, organizations: Iterable[int]) -> None:
     """Leave a file with only the header in the folders of the given organizations that
     have no row in ``df``, so that none keeps the rows of an earlier run."""
