@@ -10,8 +10,8 @@ smallest rank.
 2. *Heads.* Every document is compared with the first one of its buckets, on full sets.
    That connects most of each group of near copies, however large, in few comparisons.
 3. *The rest.* Documents that share a bucket but are not connected yet are searched for
-   shared shingles in an order that puts those of the bucket's head last. By the place of
-   the first shared one most pairs cannot link; the others are compared.
+   shared shingles in an order that puts common ones last. By the place of the first
+   shared one most pairs cannot link; the others are compared.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from canvass.llm.shingles import compare_sets, scatter, set_holders, set_id, shingle_overlap_needed, shingle_set, texts_of_sets, with_components
@@ -32,6 +32,12 @@ WORDS = 2
 SIMILARITY = 80
 BANDS = 40
 BAND_ROWS = 5
+# Shingles found in so many sets are common; at most so many of the most frequent ones
+# are sent to the workers.
+COMMON_SETS = 8
+MOST_COMMON = 1_000_000
+# Sets of a large component that others are compared with first, for each shingle.
+PROBES = 16
 # Shingles ranked at a time.
 RANKED_AT_ONCE = 4096
 
@@ -78,51 +84,77 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "set_id", "n", "bands"])
 
 
-def _prefixes(regions: DataFrame, texts: DataFrame) -> DataFrame:
-    """The shingles by which sets of a region can be found.
+def _common_shingles(texts: DataFrame) -> np.ndarray:
+    """Shingles that many of these texts share, the most frequent ones if there are too
+    many, sorted. Which ones are found affects the speed, never the result."""
 
-    Takes sets ``b`` of the region of ``a`` with ``least``, the smallest size there. Puts
-    the shingles that the head has last and returns those that come early enough to be the
-    first that a linked pair shares, with the number ``left`` from there to the end.
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            held = [np.zeros(0, np.int64), *(shingle_set(text.as_py(), WORDS) for text in batch["text"])]
+            shingles, counts = np.unique(np.concatenate(held), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(shingles[counts > 1]), pa.array(counts[counts > 1])], names=["shingle", "n"])
+
+    counted = texts.select("text").mapInArrow(count, "shingle bigint, n bigint").groupBy("shingle").agg(F.sum("n").alias("n")).where(F.col("n") >= COMMON_SETS)
+    return np.sort(np.array([r.shingle for r in counted.orderBy(F.desc("n"), "shingle").limit(MOST_COMMON).select("shingle").collect()], np.int64))
+
+
+def _prefixes(texts: DataFrame) -> DataFrame:
+    """The shingles by which each set can be found: ``set_id``, ``n``, ``shingle``, ``left``.
+
+    Puts common shingles last and returns those that come early enough to be the first
+    that a linked pair shares, with the number ``left`` from there to the end.
     """
+    shared = texts.sparkSession.sparkContext.broadcast(_common_shingles(texts))
 
     def order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, head = None, None
         for batch in batches:
             found = [np.zeros((4, 0), np.int64)]
-            for a, b, least, text_a, text_b in zip(*(batch[c] for c in ("a", "b", "least", "text_a", "text_b")), strict=True):
-                if text_a != held:
-                    held, head = text_a, shingle_set(text_a.as_py(), WORDS)
-                shingles = shingle_set(text_b.as_py(), WORDS)
+            for name, text in zip(batch["set_id"], batch["text"], strict=True):
+                shingles = shingle_set(text.as_py(), WORDS)
                 n = len(shingles)
-                smallest = max(least.as_py(), -(-SIMILARITY * n // 100))
-                needed = -(-SIMILARITY * (n + smallest) // (100 + SIMILARITY))
-                common = np.isin(shingles, head, assume_unique=True)
-                first = np.concatenate([shingles[~common], shingles[common]])[: max(0, n - needed + 1)]
+                common = np.isin(shingles, shared.value, assume_unique=True)
+                first = np.concatenate([shingles[~common], shingles[common]])[: n - -(-SIMILARITY * n // 100) + 1]
                 rows = np.empty((4, len(first)), np.int64)
-                rows[0], rows[1], rows[2], rows[3] = a.as_py(), b.as_py(), first, n - np.arange(len(first))
+                rows[0], rows[1], rows[2], rows[3] = name.as_py(), n, first, n - np.arange(len(first))
                 found.append(rows)
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in np.concatenate(found, axis=1)], names=["region", "set_id", "shingle", "left"])
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in np.concatenate(found, axis=1)], names=["set_id", "n", "shingle", "left"])
 
-    def side(name: str) -> DataFrame:
-        return texts.select(F.col("set_id").alias(name), F.col("text").alias(f"text_{name}"))
+    return texts.select("set_id", "text").mapInArrow(order, "set_id bigint, n bigint, shingle bigint, left bigint")
 
-    both = regions.select("a", "b", "least").join(side("b"), "b").join(side("a"), "a").sortWithinPartitions("a")
-    return both.select("a", "b", "least", "text_a", "text_b").mapInArrow(order, "region bigint, set_id bigint, shingle bigint, left bigint")
 
+def _with_components(sets: DataFrame, links: DataFrame) -> DataFrame:
+    """``sets`` with the ``component`` of each ``set_id`` over the links."""
+    stars = component_stars(links.select(F.col("a").alias("src"), F.col("b").alias("dst"))).withColumnRenamed("vertex", "set_id")
+    return sets.join(stars, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
 
-def _unconnected(regions: DataFrame, links: DataFrame, docs: DataFrame, holders: DataFrame) -> DataFrame:
-    """The pairs of sets of one region that may link and are not connected: ``a``, ``b``."""
-    stars = component_stars(links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
-    placed = regions.join(stars.select(F.col("vertex").alias("b"), "component"), "b", "left").withColumn("component", F.coalesce("component", "b"))
-    apart = placed.groupBy("a").agg(F.min("component").alias("one"), F.max("component").alias("other"), F.min("n_b").alias("least")).where("one <> other")
-    placed = materialise(placed.join(apart.select("a", "least"), "a"), "unconnected_regions")
-    prefixes = _prefixes(placed, texts_of_sets(docs, holders, placed))
-    about = placed.select(F.col("a").alias("region"), F.col("b").alias("set_id"), "component", F.col("n_b").alias("n"))
-    found = materialise(prefixes.join(about, ["region", "set_id"]), "shingle_prefixes")
-    a, b = (found.select("region", "shingle", *(F.col(c).alias(f"{c}_{side}") for c in ("set_id", "component", "n", "left"))) for side in "ab")
-    possible = (F.col("component_a") != F.col("component_b")) & (F.col("set_id_a") < F.col("set_id_b")) & (F.least("left_a", "left_b") >= shingle_overlap_needed("n_a", "n_b", SIMILARITY))
-    return a.join(b, ["region", "shingle"]).where(possible).select(F.col("set_id_a").alias("a"), F.col("set_id_b").alias("b")).distinct()
+
+def _unconnected(regions: DataFrame, links: DataFrame) -> DataFrame:
+    """The sets that share a region with others they are not connected to: ``set_id``."""
+    placed = materialise(_with_components(regions.select("a", F.col("b").alias("set_id")), links), "placed_sets")
+    apart = placed.groupBy("a").agg(F.min("component").alias("one"), F.max("component").alias("other")).where("one <> other")
+    return placed.join(apart, "a", "left_semi").select("set_id").distinct()
+
+
+def _possible_pairs(prefixes: DataFrame, links: DataFrame, probes: int | None) -> DataFrame:
+    """The pairs of sets that may link and are not connected: ``a``, ``b``.
+
+    Most sets with a shingle are connected already, so only those outside their largest
+    component look for others; with ``probes``, only among so many of that component that
+    have the fewest rare shingles, and so the most in common with the rest.
+    """
+    found = materialise(_with_components(prefixes, links), "shingle_prefixes")
+    sizes = found.groupBy("shingle", "component").agg(F.count("n").alias("size"))
+    largest = sizes.groupBy("shingle").agg(F.max_by("component", F.struct("size", "component")).alias("largest"), F.count("size").alias("components")).where("components > 1")
+    both = found.join(largest.drop("components"), "shingle")
+    others = both
+    if probes is not None:
+        order = F.row_number().over(Window.partitionBy("shingle").orderBy(F.desc("left"), "set_id"))
+        others = both.where("component = largest").withColumn("order", order).where(F.col("order") <= probes)
+    a, b = (side.select("shingle", "largest", *(F.col(c).alias(f"{c}_{name}") for c in ("set_id", "component", "n", "left"))) for name, side in (("a", both), ("b", others)))
+    once = (F.col("component_b") == F.col("largest")) | (F.col("set_id_a") < F.col("set_id_b"))
+    possible = (F.col("component_a") != F.col("component_b")) & (F.least("left_a", "left_b") >= shingle_overlap_needed("n_a", "n_b", SIMILARITY))
+    pairs = a.where("component_a <> largest").join(b.drop("largest"), "shingle").where(possible & once)
+    return pairs.select(F.least("set_id_a", "set_id_b").alias("a"), F.greatest("set_id_a", "set_id_b").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -147,9 +179,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     similar_size = 100 * F.least("n_a", "n_b") >= SIMILARITY * F.greatest("n_a", "n_b")
     compared = compare_sets(regions.where(similar_size), texts_of_sets(docs, holders, regions.where(similar_size)), WORDS, SIMILARITY)
     links = materialise(compared.where("linked").select("a", "b"), "links")
-    rest = materialise(_unconnected(regions, links, docs, holders), "pairs")
-    more = compare_sets(rest, texts_of_sets(docs, holders, rest), WORDS, SIMILARITY).where("linked").select("a", "b")
-    grouped = with_components(described.drop("bands"), holders, materialise(links.union(more), "links"))
+    left_over = materialise(_unconnected(regions, links), "unconnected_sets")
+    prefixes = materialise(_prefixes(texts_of_sets(docs, holders, left_over.select(F.col("set_id").alias("a"), F.col("set_id").alias("b")))), "shingle_prefixes")
+    # A few probes connect most of what is left; the rest is compared with all.
+    for probes in (PROBES, None):
+        pairs = materialise(_possible_pairs(prefixes, links, probes), "pairs")
+        more = compare_sets(pairs, texts_of_sets(docs, holders, pairs), WORDS, SIMILARITY).where("linked").select("a", "b")
+        links = materialise(links.union(more), "links")
+    grouped = with_components(described.drop("bands"), holders, links)
     return grouped.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
