@@ -1,7 +1,7 @@
 """Command line: run the report jobs or any query over a folder of parquet tables.
 
     python -m canvass weekly  --tables DIR_OR_JDBC_URL --organization 10007 --out DIR
-    python -m canvass export  --tables DIR_OR_JDBC_URL --out DIR [--organization ID ...]
+    python -m canvass export  --tables DIR_OR_JDBC_URL --out DIR [--organization ID ...] [--report NAME ...]
     python -m canvass load    --source DIR_OR_JDBC_URL --format parquet|csv|jdbc --out DIR
     python -m canvass query   NAME --tables DIR --out DIR      (writes parquet)
     python -m canvass list
@@ -17,6 +17,7 @@ import sys
 
 from canvass.plans import (
     approximate,
+    confidential,
     distributions,
     forecast,
     incremental,
@@ -25,13 +26,15 @@ from canvass.plans import (
     participation,
     quality,
     reports,
+    revisions,
+    significance,
     tags,
 )
 from canvass.session import build_session
 from canvass.sources.load import survey_tables_load
 from canvass.sources.tables import read_jdbc_tables, read_parquet_tables
 
-MODULES = (reports, distributions, participation, quality, jobs, incremental, approximate, tags, models, forecast)
+MODULES = (reports, distributions, participation, quality, jobs, incremental, approximate, tags, models, forecast, confidential, revisions, significance)
 
 
 def query_functions() -> dict:
@@ -66,6 +69,7 @@ def main(argv: list[str] | None = None) -> int:
     export.add_argument("--jdbc-driver")
     export.add_argument("--out", required=True)
     export.add_argument("--organization", type=int, action="append")
+    export.add_argument("--report", choices=jobs.EXPORT_REPORTS, action="append", help="only this report; may be repeated")
     load = sub.add_parser("load", help="validate the seven tables into a typed snapshot")
     load.add_argument("--source", required=True)
     load.add_argument("--format", choices=["parquet", "csv", "jdbc"], default="parquet")
@@ -87,7 +91,7 @@ def main(argv: list[str] | None = None) -> int:
         rows = jobs.organization_report_run(tables, args.organization, args.out, args.zero_division)
         print(f"report rows: {rows.count()}")
     elif args.command == "export":
-        manifest = jobs.all_organizations_export(read_tables(spark, args.tables, args.jdbc_driver, args.organization), args.out, args.organization)
+        manifest = jobs.all_organizations_export(read_tables(spark, args.tables, args.jdbc_driver, args.organization), args.out, args.organization, args.report or jobs.EXPORT_REPORTS)
         for row in manifest.orderBy("organization_id", "report").toLocalIterator():
             print(*row, sep="\t")
     elif args.command == "load":
