@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 WHITE_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 WORD = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
 # Both tokenizers also split where punctuation follows a letter.
-PUNCTUATED = re.compile(r"(.*[^\W\d_])([.,;:!?]+)", re.DOTALL)
+PUNCTUATION = ".,;:!?"
 
 # Letters whose lower case and composition are the same everywhere.
 LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
@@ -46,11 +46,13 @@ class WordEncoder(dict):
     def __missing__(self, word: str) -> bytes:
         if self.drops_space and LETTERS.fullmatch(word):
             # The rest of the tokenizer takes four times as long as the model alone.
-            lower = word.lower()
-            known = lower if lower.isascii() else lower.encode().decode("latin-1").translate(self.characters)
-            encoded = b"".join(token.id.to_bytes(4, "little") for token in self.model.tokenize(known))
-        elif parts := PUNCTUATED.fullmatch(word):
-            encoded = self[parts[1]] + self[parts[2]]
+            if (lower := word.lower()) != word:
+                return self[lower]
+            known = word if word.isascii() else word.encode().decode("latin-1").translate(self.characters)
+            encoded = b"".join([token.id.to_bytes(4, "little") for token in self.model.tokenize(known)])
+        elif (stem := word.rstrip(PUNCTUATION)) != word and stem[-1:].isalpha():
+            # Only the parts are kept, so that the cache holds more different words.
+            return self[stem] + self[word[len(stem) :]]
         else:
             encoded = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
         if len(word) <= LONGEST_CACHED:
