@@ -23,10 +23,13 @@ from canvass.plans import (
     incremental,
     jobs,
     models,
+    overlap,
     participation,
     quality,
     reports,
     revisions,
+    scores,
+    shifts,
     significance,
     tags,
 )
@@ -34,7 +37,7 @@ from canvass.session import build_session
 from canvass.sources.load import survey_tables_load
 from canvass.sources.tables import read_jdbc_tables, read_parquet_tables
 
-MODULES = (reports, distributions, participation, quality, jobs, incremental, approximate, tags, models, forecast, confidential, revisions, significance)
+MODULES = (reports, distributions, participation, quality, jobs, incremental, approximate, tags, models, forecast, confidential, revisions, significance, scores, shifts, overlap)
 
 
 def query_functions() -> dict:
