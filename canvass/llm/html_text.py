@@ -1,10 +1,10 @@
 """Main text of web pages by block rules in two passes.
 
 A page is cut into blocks at its block elements. The first pass decides the clear
-blocks: page furniture and lists of links go, long blocks with the function words of
-running text stay. In the second pass short or unclear blocks take the label of the
-nearest decided block; if none is clearly text, all of them stay. A page that marks its
-article is searched only there.
+blocks: page furniture, lists of links and whatever is named an advert or a comment go,
+long blocks with the function words of running text stay. In the second pass short or
+unclear blocks take the label of the nearest decided block; if none is clearly text, all
+of them stay. A page that marks its article is searched only there.
 """
 
 from __future__ import annotations
@@ -29,8 +29,16 @@ FURNITURE_WORDS = {
     "cookie", "cookies", "consent", "notice", "popup", "modal", "newsletter", "subscribe",
     "share", "social", "related", "comment", "comments", "disqus", "replies", "login", "search",
 }
+# Of these, the words that mark any element, an article or a paragraph too.
+FOREIGN_WORDS = {
+    "ad", "ads", "advert", "adverts", "advertisement", "sponsor", "sponsored", "promo",
+    "comment", "comments", "disqus", "replies",
+}
 ARTICLE = {"article", "main"}
 CONTAINERS = HIDDEN | FURNITURE | ARTICLE | {"header", "div", "section", "ul", "ol", "dl", "table", "figure", "body"}
+VOID = {"br", "hr", "input", "link", "meta", "source", "track", "embed", "area", "base", "col", "param"}
+# Elements that end where the next of their kind begins. A paragraph ends at any block.
+UNNESTED = {"li", "dt", "dd", "tr", "td", "th"}
 INLINE = {
     "a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd",
     "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
@@ -96,11 +104,18 @@ class BlockReader(HTMLParser):
         if tag in INLINE:
             return
         self.end_block()
-        if tag in CONTAINERS:
+        if tag in VOID:
+            return
+        if self.open[-1][0] == "p" or (tag in UNNESTED and tag == self.open[-1][0]):
+            self.open.pop()
+        names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower()
+        named = set(re.split(r"[^a-z]+", names))
+        # An article may be named after what it allows, as in "comments-open".
+        foreign = tag != "body" and bool((set(names.split()) if tag in ARTICLE else named) & FOREIGN_WORDS)
+        if tag in CONTAINERS or foreign:
             _, hidden, furniture, article = self.open[-1]
-            named = {w for k, v in attrs if k in ("class", "id", "role") for w in re.split(r"[^a-z]+", (v or "").lower())}
-            furniture = furniture or tag in FURNITURE or (not article and (tag == "header" or "header" in named))
-            furniture = furniture or (tag not in ARTICLE and tag != "body" and bool(named & FURNITURE_WORDS))
+            furniture = furniture or foreign or tag in FURNITURE or (not article and (tag == "header" or "header" in named))
+            furniture = furniture or (tag in CONTAINERS - ARTICLE - {"body"} and bool(named & FURNITURE_WORDS))
             self.open.append((tag, hidden or tag in HIDDEN, furniture, article or tag in ARTICLE))
 
     def handle_endtag(self, tag: str) -> None:

@@ -29,6 +29,17 @@ def test_page_without_a_clear_block():
     assert main_text(menu) == ""
 
 
+def test_adverts_and_comments_on_any_element():
+    for foreign in (
+        f"<p class='advert'>{PROSE}</p>", f"<p class='advert'>{PROSE}", f"<p id='comment-7'>{PROSE}<br>Me too.</p>",
+        f"<article class='comment'><p>{PROSE}</p></article>", f"<blockquote class='user-comment'><p>{PROSE}</p></blockquote>",
+    ):
+        assert main_text(f"<article class='post comments-open'><p>{PROSE}</p>{foreign}<p>End.</p></article>") == f"{PROSE} End."
+        assert main_text(f"<article><p>{PROSE}</p></article>{foreign}") == PROSE
+    items = f"<ol><li class='comment'>{PROSE}<li>Step one.</ol>"
+    assert main_text(f"<article><p>{PROSE}</p>{items}</article>") == f"{PROSE} Step one."
+
+
 def test_labels_come_from_the_nearest_neighbour():
     assert inherited([None, True, None, None, False, None], False) == [True, True, True, False, False, False]
     assert inherited([None, None], True) == [True, True]
