@@ -58,6 +58,21 @@ def test_missing_and_repeated_ids(spark, tmp_path):
     assert found(corpus_pipeline.keep_uncontaminated(spark, kept, str(tmp_path))) == sorted([(1, a), (None, b), (7, c), (7, d)], key=str)
 
 
+def test_columns_named_like_those_of_the_stages_stay(spark, tmp_path):
+    """Made-up texts with a shared line, which only the last document keeps."""
+    line = "This line stands in all three of the documents."
+    docs = spark.createDataFrame(
+        [(i, f"{word * 9}\n{line}", "en", "s", 0, f"row {i}", 70 + i, "kept") for i, word in enumerate(["tree ", "house ", "river "])],
+        f"{SCHEMA}, row string, n_lines int, n_dropped string",
+    )
+    spark.createDataFrame([(1, "house " * 9)], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    found = docs
+    for stage in (corpus_pipeline.keep_first_lines, corpus_pipeline.keep_one_of_similar, corpus_pipeline.keep_uncontaminated):
+        found = stage(spark, found, str(tmp_path))
+        assert found.columns == docs.columns
+    assert sorted(tuple(r)[5:] for r in found.collect()) == [("row 0", 70, "kept"), ("row 2", 72, "kept")]
+
+
 def test_stages_keep_the_columns_and_take_empty_tables(spark, tmp_path):
     spark.createDataFrame([], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     docs = spark.createDataFrame([], SCHEMA)
