@@ -27,14 +27,14 @@ def confidential_segment_report(tables: SurveyTables, least_people: int = LEAST_
     """
     catalog = survey_catalog(tables)
     # A pair row is one response of its cell, however often the link is stored.
-    cells = totals_of_pairs(cell_pairs(tables, catalog), CELL_KEYS, F.sum("submitted").alias("people"))
+    cells = totals_of_pairs(tables, cell_pairs(tables, catalog), CELL_KEYS, F.sum("submitted").alias("people"))
     segment = [ORG, "survey_id", "segment_id"]
     everyone = response_facts(tables).where("survey_id IS NOT NULL AND segment_id IS NOT NULL").groupBy(*segment).agg(F.sum("submitted").alias("everyone"))
     others = F.col("everyone") - F.col("people")
     withheld = (F.col("people") < least_people) | ((others > 0) & (others < least_people))
     cells = cells.join(everyone, segment).withColumn("withheld", withheld)
     cells = label_cells(tables, cells, "null", catalog).withColumn("cell_score", F.when(~F.col("withheld"), F.col("cell_score")))
-    report = with_survey_info(tables, with_label_pair_score(cells), catalog)
+    report = with_survey_info(tables, with_label_pair_score(tables, cells), catalog)
     shown = [F.when(~F.col("withheld"), F.col(c)).alias(c) for c in ("people", "participation_rate", "avg_score_segment_filter")]
     return report.select(*CELL_KEYS, "prompt", "survey_day", "question_type", "filter_label", "segment_label", "withheld", *shown)
 
