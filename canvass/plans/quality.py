@@ -67,6 +67,7 @@ def integrity_violations(tables: SurveyTables) -> dict[str, DataFrame]:
     links = _lookup(tables.filterships, tables.filters, "filter_id", "filters", tables, salt_by="source_id")
     responses = tables.responses.select(F.col("id").alias("_id"), F.col(ORG).alias("_response_org"))
     is_response = F.col("source_type") == RESPONSE_SOURCE
+    links, responses = tables.deal(links, "source_id"), tables.deal(responses, "_id")
     links = links.join(responses, is_response & (F.col("source_id") == F.col("_id")), "left")
     return {
         "surveys": _offending(s, tables.surveys.columns, survey_no_template=~F.col("_survey_templates_found")),
@@ -117,6 +118,7 @@ def response_tag_audit(tables: SurveyTables) -> DataFrame:
     responses = tables.responses.select(
         F.col("id").alias("_rid"), F.col(ORG).alias("_response_org"), F.lit(True).alias("_response_found")
     )
+    links, responses = tables.deal(links, "source_id"), tables.deal(responses, "_rid")
     joined = links.join(responses, is_response & (F.col("source_id") == F.col("_rid")), "left")
     status = (
         F.when(~F.coalesce(is_response, F.lit(False)), F.lit("not_response"))

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from canvass.plans.participation import participation_rollup
+from canvass.plans.quality import response_tag_audit
 from canvass.sources import tables as sources
 from tests.fixture import LINKS, fixture_tables
 
@@ -15,6 +16,7 @@ def _rows(df):
 
 @pytest.mark.parametrize("plan", [
     participation_rollup,
+    response_tag_audit,
 ])
 def test_tasks_multiply_with_the_links(spark, monkeypatch, capsys, plan):
     links = LINKS * 4
