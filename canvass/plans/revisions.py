@@ -45,7 +45,7 @@ def weekly_report_revisions(tables: SurveyTables) -> DataFrame:
         F.struct(completed.alias("day"), F.lit(0).alias("responses"), F.col("copies").alias("submitted")),
     )
     changes = pairs.select(*CELL_KEYS, F.inline(changes)).where("day IS NOT NULL")
-    changes = changes.groupBy(*CELL_KEYS, "day").agg(F.sum("responses").alias("new_responses"), F.sum("submitted").alias("new_submitted"))
+    changes = tables.deal(changes, *CELL_KEYS).groupBy(*CELL_KEYS, "day").agg(F.sum("responses").alias("new_responses"), F.sum("submitted").alias("new_submitted"))
     # A window holds the weeks in which one cell changed.
     so_far = Window.partitionBy(*CELL_KEYS).orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     rows = changes.withColumns({c: F.sum(f"new_{c}").over(so_far) for c in ("responses", "submitted")})

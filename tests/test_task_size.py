@@ -6,6 +6,7 @@ import pytest
 
 from canvass.plans.participation import participation_rollup
 from canvass.plans.quality import response_tag_audit
+from canvass.plans.revisions import weekly_report_revisions
 from canvass.sources import tables as sources
 from tests.fixture import LINKS, fixture_tables
 
@@ -17,6 +18,7 @@ def _rows(df):
 @pytest.mark.parametrize("plan", [
     participation_rollup,
     response_tag_audit,
+    weekly_report_revisions,
 ])
 def test_tasks_multiply_with_the_links(spark, monkeypatch, capsys, plan):
     links = LINKS * 4
