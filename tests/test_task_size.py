@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from canvass.plans.participation import participation_rollup
+from canvass.plans.participation import filter_participation, participation_rollup
 from canvass.plans.quality import response_tag_audit
 from canvass.plans.revisions import weekly_report_revisions
 from canvass.sources import tables as sources
@@ -19,6 +19,7 @@ def _rows(df):
     participation_rollup,
     response_tag_audit,
     weekly_report_revisions,
+    filter_participation,
 ])
 def test_tasks_multiply_with_the_links(spark, monkeypatch, capsys, plan):
     links = LINKS * 4
