@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from canvass.plans.participation import filter_participation, participation_rollup
+from canvass.plans.participation import filter_participation, participation_rollup, survey_reminder_targets
 from canvass.plans.quality import response_tag_audit
 from canvass.plans.revisions import weekly_report_revisions
 from canvass.sources import tables as sources
@@ -20,6 +20,7 @@ def _rows(df):
     response_tag_audit,
     weekly_report_revisions,
     filter_participation,
+    survey_reminder_targets,
 ])
 def test_tasks_multiply_with_the_links(spark, monkeypatch, capsys, plan):
     links = LINKS * 4
