@@ -5,7 +5,7 @@ import re
 import pytest
 
 from canvass.plans.participation import filter_participation, participation_rollup, survey_reminder_targets
-from canvass.plans.quality import response_tag_audit
+from canvass.plans.quality import distinct_response_links, response_tag_audit
 from canvass.plans.revisions import weekly_report_revisions
 from canvass.sources import tables as sources
 from tests.fixture import LINKS, fixture_tables
@@ -21,6 +21,7 @@ def _rows(df):
     weekly_report_revisions,
     filter_participation,
     survey_reminder_targets,
+    distinct_response_links,
 ])
 def test_tasks_multiply_with_the_links(spark, monkeypatch, capsys, plan):
     links = LINKS * 4
