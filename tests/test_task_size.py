@@ -6,6 +6,7 @@ import pytest
 
 from canvass.plans.participation import filter_participation, participation_rollup, survey_reminder_targets
 from canvass.plans.quality import distinct_response_links, response_tag_audit
+from canvass.plans.reports import cell_rates
 from canvass.plans.revisions import weekly_report_revisions
 from canvass.sources import tables as sources
 from tests.fixture import LINKS, fixture_tables
@@ -22,6 +23,7 @@ def _rows(df):
     filter_participation,
     survey_reminder_targets,
     distinct_response_links,
+    cell_rates,
 ])
 def test_tasks_multiply_with_the_links(spark, monkeypatch, capsys, plan):
     links = LINKS * 4
