@@ -5,6 +5,7 @@ import re
 import pytest
 
 from canvass.operators.cells import cell_totals
+from canvass.plans.confidential import confidential_segment_report
 from canvass.plans.participation import filter_participation, participation_rollup, survey_reminder_targets
 from canvass.plans.quality import distinct_response_links, response_tag_audit
 from canvass.plans.reports import cell_rates
@@ -26,6 +27,7 @@ def _rows(df):
     distinct_response_links,
     cell_rates,
     cell_totals,
+    confidential_segment_report,
 ])
 def test_tasks_multiply_with_the_links(spark, monkeypatch, capsys, plan):
     links = LINKS * 4
