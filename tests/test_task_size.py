@@ -8,7 +8,7 @@ from canvass.operators.cells import cell_totals
 from canvass.plans.confidential import confidential_segment_report
 from canvass.plans.participation import filter_participation, participation_rollup, survey_reminder_targets
 from canvass.plans.quality import distinct_response_links, response_tag_audit
-from canvass.plans.reports import cell_rates
+from canvass.plans.reports import cell_rates, segment_report
 from canvass.plans.revisions import weekly_report_revisions
 from canvass.sources import tables as sources
 from tests.fixture import LINKS, fixture_tables
@@ -28,6 +28,7 @@ def _rows(df):
     cell_rates,
     cell_totals,
     confidential_segment_report,
+    segment_report,
 ])
 def test_tasks_multiply_with_the_links(spark, monkeypatch, capsys, plan):
     links = LINKS * 4
