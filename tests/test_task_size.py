@@ -5,6 +5,7 @@ import re
 import pytest
 
 from canvass.operators.cells import cell_totals
+from canvass.plans.approximate import approx_cell_responses
 from canvass.plans.confidential import confidential_segment_report
 from canvass.plans.participation import filter_participation, participation_rollup, survey_reminder_targets
 from canvass.plans.quality import distinct_response_links, response_tag_audit
@@ -29,6 +30,7 @@ def _rows(df):
     cell_totals,
     confidential_segment_report,
     segment_report,
+    approx_cell_responses,
 ])
 def test_tasks_multiply_with_the_links(spark, monkeypatch, capsys, plan):
     links = LINKS * 4
