@@ -7,7 +7,7 @@ import pytest
 from canvass.operators.cells import cell_totals
 from canvass.plans.approximate import approx_cell_responses
 from canvass.plans.confidential import confidential_segment_report
-from canvass.plans.participation import filter_participation, participation_rollup, survey_reminder_targets
+from canvass.plans.participation import filter_participation, participation_rollup, survey_reminder_targets, weakest_label_pairs
 from canvass.plans.quality import distinct_response_links, response_tag_audit
 from canvass.plans.reports import cell_rates, segment_report
 from canvass.plans.revisions import weekly_report_revisions
@@ -31,6 +31,7 @@ def _rows(df):
     confidential_segment_report,
     segment_report,
     approx_cell_responses,
+    weakest_label_pairs,
 ])
 def test_tasks_multiply_with_the_links(spark, monkeypatch, capsys, plan):
     links = LINKS * 4
