@@ -11,7 +11,7 @@ smallest rank.
    That connects most of each group of near copies, however large, in few comparisons.
 3. *The rest.* Documents that share a bucket but are not connected yet are searched for
    shared shingles in an order that puts common ones last. By the place of the first
-   shared one most pairs cannot link; the others are compared.
+   shared one, or by their sketches, most pairs cannot link; the others are compared.
 """
 
 from __future__ import annotations
@@ -38,6 +38,9 @@ COMMON_SETS = 8
 MOST_COMMON = 1_000_000
 # Sets of a large component that others are compared with first, for each shingle.
 PROBES = 16
+# Bits of a set's sketch, in columns of 64.
+SKETCH_BITS = 512
+SKETCH = [f"sketch_{i}" for i in range(SKETCH_BITS // 64)]
 # Shingles ranked at a time.
 RANKED_AT_ONCE = 4096
 
@@ -70,6 +73,13 @@ def band_keys(shingles: np.ndarray) -> np.ndarray:
     return keys.view(np.int64)
 
 
+def sketch(shingles: np.ndarray) -> np.ndarray:
+    """Whether an odd number of the shingles falls on each of SKETCH_BITS places, as 64-bit
+    numbers. Sketches differ in no more bits than their sets do in shingles."""
+    odd = np.bincount(shingles & (SKETCH_BITS - 1), minlength=SKETCH_BITS) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each document's set with its size, and its bands where the batch has them first."""
     for batch in batches:
@@ -99,27 +109,30 @@ def _common_shingles(texts: DataFrame) -> np.ndarray:
 
 
 def _prefixes(texts: DataFrame) -> DataFrame:
-    """The shingles by which each set can be found: ``set_id``, ``n``, ``shingle``, ``left``.
+    """The shingles by which each set can be found: ``set_id``, ``n``, ``shingle``, ``left``
+    and the columns of the set's sketch.
 
     Puts common shingles last and returns those that come early enough to be the first
     that a linked pair shares, with the number ``left`` from there to the end.
     """
     shared = texts.sparkSession.sparkContext.broadcast(_common_shingles(texts))
+    names = ["set_id", "n", "shingle", "left", *SKETCH]
 
     def order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [np.zeros((4, 0), np.int64)]
+            found = [np.zeros((len(names), 0), np.int64)]
             for name, text in zip(batch["set_id"], batch["text"], strict=True):
                 shingles = shingle_set(text.as_py(), WORDS)
                 n = len(shingles)
                 common = np.isin(shingles, shared.value, assume_unique=True)
                 first = np.concatenate([shingles[~common], shingles[common]])[: n - -(-SIMILARITY * n // 100) + 1]
-                rows = np.empty((4, len(first)), np.int64)
+                rows = np.empty((len(names), len(first)), np.int64)
                 rows[0], rows[1], rows[2], rows[3] = name.as_py(), n, first, n - np.arange(len(first))
+                rows[4:] = sketch(shingles)[:, None]
                 found.append(rows)
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in np.concatenate(found, axis=1)], names=["set_id", "n", "shingle", "left"])
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in np.concatenate(found, axis=1)], names=names)
 
-    return texts.select("set_id", "text").mapInArrow(order, "set_id bigint, n bigint, shingle bigint, left bigint")
+    return texts.select("set_id", "text").mapInArrow(order, ", ".join(f"{c} bigint" for c in names))
 
 
 def _with_components(sets: DataFrame, links: DataFrame) -> DataFrame:
@@ -150,9 +163,11 @@ def _possible_pairs(prefixes: DataFrame, links: DataFrame, probes: int | None) -
     if probes is not None:
         order = F.row_number().over(Window.partitionBy("shingle").orderBy(F.desc("left"), "set_id"))
         others = both.where("component = largest").withColumn("order", order).where(F.col("order") <= probes)
-    a, b = (side.select("shingle", "largest", *(F.col(c).alias(f"{c}_{name}") for c in ("set_id", "component", "n", "left"))) for name, side in (("a", both), ("b", others)))
+    a, b = (side.select("shingle", "largest", *(F.col(c).alias(f"{c}_{name}") for c in ("set_id", "component", "n", "left", *SKETCH))) for name, side in (("a", both), ("b", others)))
     once = (F.col("component_b") == F.col("largest")) | (F.col("set_id_a") < F.col("set_id_b"))
-    possible = (F.col("component_a") != F.col("component_b")) & (F.least("left_a", "left_b") >= shingle_overlap_needed("n_a", "n_b", SIMILARITY))
+    needed = shingle_overlap_needed("n_a", "n_b", SIMILARITY)
+    unlike = sum((F.bit_count(F.col(f"{c}_a").bitwiseXOR(F.col(f"{c}_b"))) for c in SKETCH), F.lit(0))
+    possible = (F.col("component_a") != F.col("component_b")) & (F.least("left_a", "left_b") >= needed) & (unlike <= F.col("n_a") + F.col("n_b") - 2 * needed)
     pairs = a.where("component_a <> largest").join(b.drop("largest"), "shingle").where(possible & once)
     return pairs.select(F.least("set_id_a", "set_id_b").alias("a"), F.greatest("set_id_a", "set_id_b").alias("b")).distinct()
 

@@ -5,7 +5,7 @@ import os
 import numpy as np
 import pytest
 
-from canvass.llm.minhash import near_duplicates, run_near_duplicates, signature
+from canvass.llm.minhash import _possible_pairs, _prefixes, near_duplicates, run_near_duplicates, signature
 from canvass.llm.shingles import shingle_set
 from tests.llm.similar_texts import brute_force, corpus
 
@@ -36,6 +36,18 @@ def test_rows_without_id_and_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_texts_just_short_of_the_similarity_are_not_compared(spark):
+    # Made-up texts of 200 word pairs; each has ten words of its own.
+    rng = np.random.default_rng(7)
+    texts = []
+    for i in range(40):
+        own = set((20 * np.arange(10) + rng.integers(1, 19, 10)).tolist())
+        texts.append((i, " ".join(f"own{i}x{w}" if w in own else f"w{w}" for w in range(201))))
+    prefixes = _prefixes(spark.createDataFrame(texts, "set_id bigint, text string").coalesce(1))
+    none = spark.createDataFrame([], "a bigint, b bigint")
+    assert _possible_pairs(prefixes, none, None).count() < 40
+
+
 def test_signatures_estimate_the_similarity():
     rng = np.random.default_rng(5)
     for shared in (50, 200, 350):
