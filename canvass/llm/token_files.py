@@ -142,9 +142,10 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
             return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(values, types, strict=True)], names=names)
 
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
+            encoded = encoder.encode_all(text.as_py() for text in batch["text"])
+            for doc_id, ids in zip(batch["doc_id"], encoded, strict=True):
                 doc_ids.append(doc_id.as_py())
-                parts.append(np.concatenate([encoder.encode(text.as_py()), end]))
+                parts.append(np.concatenate([ids, end]))
                 size += len(parts[-1])
                 if size >= BLOCK_TOKENS:
                     yield packed()

@@ -3,30 +3,43 @@
 Both supported kinds of BPE tokenizer split a text before white space that follows
 something else, whatever stands around that point. So a text is encoded as its
 white-space-led words one by one, and a worker encodes each distinct word only once.
+Words seen for the first time are encoded together where the tokenizer allows it.
 """
 
 from __future__ import annotations
 
 import functools
+import itertools
 import re
+import string
+from collections.abc import Iterable, Iterator
 
 import numpy as np
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 # White space as the tokenizers' patterns see it (the Unicode property White_Space).
 WHITE_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 WORD = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
-# Both tokenizers also split where punctuation follows a letter.
-PUNCTUATED = re.compile(r"(.*[^\W\d_])([.,;:!?]+)", re.DOTALL)
+# Both tokenizers also split where punctuation follows a letter (an apostrophe may begin
+# an ending such as 's, and special tokens are written with <|>).
+MARKS = re.escape("".join(c for c in string.punctuation if c not in "'<|>"))
+PUNCTUATED = re.compile(rf"(.*[^\W\d_])([{MARKS}]+)", re.DOTALL)
 
 # Letters whose lower case and composition are the same everywhere.
-LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
+LATIN = "[A-Za-zÀ-ÖØ-öø-ÿ]"
+LETTERS = re.compile(f"{LATIN}+")
 # Characters that Python's ``split`` takes for white space and the tokenizers do not.
 SEPARATORS = "\x1c\x1d\x1e\x1f"
+# The space as byte-level vocabularies write it.
+SPACE = "\u0120"
 
 # A worker's cache is emptied when it holds this many words (about 35 MB).
 CACHED_WORDS = 200_000
 LONGEST_CACHED = 64
+# Words of letters between spaces, without the punctuation that may follow them.
+MARKED_LETTERS = re.compile(f"(?<![^ ]){LATIN}{{1,{LONGEST_CACHED}}}(?=[{MARKS}]*(?: |$))")
+# Texts are encoded together up to so many words.
+WORDS_AT_ONCE = 100_000
 
 
 class WordEncoder(dict):
@@ -41,14 +54,19 @@ class WordEncoder(dict):
         # tokenizer also lower-cases and then looks at each run of letters by itself.
         self.drops_space = not self.tokenizer.encode(" \n\t", add_special_tokens=False).ids
         self.model = self.tokenizer.model
-        self.characters = {b: c for c, b in byte_alphabet().items()}
+        self.characters = {b: c for c, b in byte_alphabet().items() if c != SPACE}
+        # The model alone, for many runs of letters parted by spaces. Where the last token of
+        # a word is marked, the ids can be dealt back to the words.
+        self.letters = Tokenizer(self.model)
+        self.letters.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+        self.ends_word = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        if suffix := self.drops_space and self.model.end_of_word_suffix:
+            self.ends_word[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
 
     def __missing__(self, word: str) -> bytes:
         if self.drops_space and LETTERS.fullmatch(word):
             # The rest of the tokenizer takes four times as long as the model alone.
-            lower = word.lower()
-            known = lower if lower.isascii() else lower.encode().decode("latin-1").translate(self.characters)
-            encoded = b"".join(token.id.to_bytes(4, "little") for token in self.model.tokenize(known))
+            encoded = b"".join(token.id.to_bytes(4, "little") for token in self.model.tokenize(self._known(word)))
         elif parts := PUNCTUATED.fullmatch(word):
             encoded = self[parts[1]] + self[parts[2]]
         else:
@@ -59,11 +77,50 @@ class WordEncoder(dict):
             self[word] = encoded
         return encoded
 
+    def _known(self, letters: str) -> str:
+        """Runs of letters as the model's vocabulary writes them."""
+        lower = letters.lower()
+        return lower if lower.isascii() else lower.encode().decode("latin-1").translate(self.characters)
+
+    def _words(self, text: str) -> list[str]:
+        apart = self.drops_space and not any(c in text for c in SEPARATORS)
+        return text.split() if apart else WORD.findall(text)
+
+    def _learn(self, words: set[str]) -> None:
+        """Cache the runs of letters that ``words`` begin with, all encoded in one call."""
+        new = list(itertools.filterfalse(self.__contains__, words))
+        if len(self) + len(new) > CACHED_WORDS:
+            self.clear()
+            new = words
+        runs = set(itertools.filterfalse(self.__contains__, MARKED_LETTERS.findall(" ".join(new))))
+        runs = list(itertools.islice(runs, CACHED_WORDS))
+        [encoding] = self.letters.encode_batch_fast([self._known(" ".join(runs))], add_special_tokens=False)
+        ids = np.array(encoding.ids, "<u4")
+        ends = (4 * (np.flatnonzero(self.ends_word[ids]) + 1)).tolist()
+        if len(ends) == len(runs):
+            held = ids.tobytes()
+            self.update(zip(runs, (held[i:j] for i, j in zip([0, *ends], ends)), strict=True))
+
+    def encode_all(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
+        """The ids of each text, in order; none for a null or empty text."""
+        texts = map(self._words, (text or "" for text in texts))
+        while some := list(_up_to(texts, WORDS_AT_ONCE)):
+            if self.ends_word.any():
+                self._learn(set(itertools.chain.from_iterable(some)))
+            for words in some:
+                yield np.frombuffer(b"".join(map(self.__getitem__, words)), "<u4")
+
     def encode(self, text: str | None) -> np.ndarray:
         """The ids of ``text``; none for a null or empty text."""
-        text = text or ""
-        apart = self.drops_space and not any(c in text for c in SEPARATORS)
-        return np.frombuffer(b"".join(map(self.__getitem__, text.split() if apart else WORD.findall(text))), "<u4")
+        return np.frombuffer(b"".join(map(self.__getitem__, self._words(text or ""))), "<u4")
+
+
+def _up_to(texts: Iterator[list[str]], most: int) -> Iterator[list[str]]:
+    """The next texts, until they have ``most`` words together."""
+    size = 0
+    while size < most and (words := next(texts, None)) is not None:
+        size += len(words)
+        yield words
 
 
 @functools.cache

@@ -6,7 +6,7 @@ import zlib
 import numpy as np
 from tokenizers import Tokenizer
 
-from canvass.llm import token_files
+from canvass.llm import token_files, tokenizer
 from canvass.llm.token_files import compress, read_token_files, write_token_files
 from canvass.llm.tokenizer import WordEncoder
 
@@ -44,10 +44,10 @@ def test_tables_read_back_in_order(spark, tmp_path, monkeypatch):
     docs = spark.createDataFrame(rows, SCHEMA).repartition(5)
     monkeypatch.setattr(token_files, "BLOCK_TOKENS", 700)
     write_token_files(docs, f"{tmp_path}/files", FILE)
-    tokenizer = Tokenizer.from_file(FILE)
+    whole = Tokenizer.from_file(FILE)
     start, expected = 0, []
     for doc_id, text, _ in sorted(rows, key=lambda r: (r[0], r[1] or "")):
-        ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 1], "<u4")
+        ids = np.array([*whole.encode(text or "", add_special_tokens=False).ids, 1], "<u4")
         expected.append((doc_id, start, len(ids), zlib.crc32(ids.tobytes())))
         start += len(ids)
     found = [tuple(r) for r in read_token_files(spark, f"{tmp_path}/files").orderBy("start").collect()]
@@ -76,3 +76,26 @@ def test_runs_of_letters_encode_like_whole_texts():
     words = letters + [a + b for a in letters for b in "aZé"] + ["".join(rng.choice(letters, n)) for n in rng.integers(2, 70, 3_000)]
     for word in words:
         assert encoder[word] == np.array(whole.encode(word, add_special_tokens=False).ids, "<u4").tobytes(), word
+
+
+def test_new_words_are_encoded_together(monkeypatch):
+    encoder, whole = WordEncoder(FILE), Tokenizer.from_file(FILE)
+    rng = np.random.default_rng(4)
+    letters, marks = list("abcdeXYZéÀßÿ"), ["", "", ",", "...", "%%%", "'s", "'", "_", "-x", "!'t", "7", "\u0338", "<|endoftext|>", "Σ"]
+    words = ["".join(rng.choice(letters, n)) + str(rng.choice(marks)) for n in rng.integers(1, 80, 4_000)]
+    texts = [None, "", " \n", *(" ".join(rng.choice(words, 50)) for _ in range(200)), "a\x1cb c", " ".join(words)]
+    expected = [whole.encode(text or "", add_special_tokens=False).ids for text in texts]
+    monkeypatch.setattr(tokenizer, "WORDS_AT_ONCE", 400)
+    for cached in (200_000, 1_000, 3):
+        monkeypatch.setattr(tokenizer, "CACHED_WORDS", cached)
+        assert [ids.tolist() for ids in encoder.encode_all(texts)] == expected
+
+    def alone(word):
+        raise AssertionError(f"{word} was encoded alone")
+
+    monkeypatch.setattr(tokenizer, "CACHED_WORDS", 200_000)
+    encoder = WordEncoder(FILE)
+    monkeypatch.setattr(WordEncoder, "__missing__", lambda self, word: alone(word))
+    assert [ids.tolist() for ids in encoder.encode_all(["Some new words", "some more"])] == [
+        whole.encode(text, add_special_tokens=False).ids for text in ("Some new words", "some more")
+    ]
