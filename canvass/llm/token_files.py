@@ -142,7 +142,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
             return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(values, types, strict=True)], names=names)
 
         for batch in batches:
-            encoded = encoder.encode_all(text.as_py() for text in batch["text"])
+            encoded = encoder.encode_all(batch["text"])
             for doc_id, ids in zip(batch["doc_id"], encoded, strict=True):
                 doc_ids.append(doc_id.as_py())
                 parts.append(np.concatenate([ids, end]))

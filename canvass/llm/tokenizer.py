@@ -3,18 +3,20 @@
 Both supported kinds of BPE tokenizer split a text before white space that follows
 something else, whatever stands around that point. So a text is encoded as its
 white-space-led words one by one, and a worker encodes each distinct word only once.
-Words seen for the first time are encoded together where the tokenizer allows it.
+Many texts are encoded by column: their distinct words together, where the tokenizer
+allows it, and then the ids are dealt back to the texts.
 """
 
 from __future__ import annotations
 
 import functools
-import itertools
 import re
 import string
 from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
 # White space as the tokenizers' patterns see it (the Unicode property White_Space).
@@ -36,10 +38,17 @@ SPACE = "\u0120"
 # A worker's cache is emptied when it holds this many words (about 35 MB).
 CACHED_WORDS = 200_000
 LONGEST_CACHED = 64
-# Words of letters between spaces, without the punctuation that may follow them.
-MARKED_LETTERS = re.compile(f"(?<![^ ]){LATIN}{{1,{LONGEST_CACHED}}}(?=[{MARKS}]*(?: |$))")
-# Texts are encoded together up to so many words.
-WORDS_AT_ONCE = 100_000
+# Words of letters and the punctuation that may follow them (as Arrow writes patterns).
+MARKED_LETTERS = f"^{LATIN}+[{MARKS}]*$"
+# White space beyond ASCII.
+WIDE_SPACE = "[\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+# Texts are encoded together up to so many words (some 100 MB with their ids), and so many
+# distinct runs in one call. So many runs are kept for later texts (about 15 MB).
+WORDS_AT_ONCE = 4_000_000
+RUNS_A_CALL = 100_000
+KEPT_RUNS = 500_000
+# Texts that are parted into words at a time.
+TEXTS_AT_ONCE = 100
 
 
 class WordEncoder(dict):
@@ -55,13 +64,19 @@ class WordEncoder(dict):
         self.drops_space = not self.tokenizer.encode(" \n\t", add_special_tokens=False).ids
         self.model = self.tokenizer.model
         self.characters = {b: c for c, b in byte_alphabet().items() if c != SPACE}
+        # The same, as a table from bytes to UTF-16. Spaces stay, to part the runs.
+        self.code_points = np.zeros(256, "<u2")
+        self.code_points[list(byte_alphabet().values())] = [ord(c) for c in byte_alphabet()]
+        self.code_points[ord(" ")] = ord(" ")
         # The model alone, for many runs of letters parted by spaces. Where the last token of
-        # a word is marked, the ids can be dealt back to the words.
+        # a run is always marked, the ids can be dealt back to the runs.
         self.letters = Tokenizer(self.model)
         self.letters.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
-        self.ends_word = np.zeros(self.tokenizer.get_vocab_size(), bool)
-        if suffix := self.drops_space and self.model.end_of_word_suffix:
-            self.ends_word[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
+        self.runs, self.run_ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
+        self.ends_run = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        vocabulary, suffix = self.tokenizer.get_vocab(), self.drops_space and self.model.end_of_word_suffix
+        if suffix and all(c + suffix in vocabulary for c in byte_alphabet()):
+            self.ends_run[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
 
     def __missing__(self, word: str) -> bytes:
         if self.drops_space and LETTERS.fullmatch(word):
@@ -86,41 +101,75 @@ class WordEncoder(dict):
         apart = self.drops_space and not any(c in text for c in SEPARATORS)
         return text.split() if apart else WORD.findall(text)
 
-    def _learn(self, words: set[str]) -> None:
-        """Cache the runs of letters that ``words`` begin with, all encoded in one call."""
-        new = list(itertools.filterfalse(self.__contains__, words))
-        if len(self) + len(new) > CACHED_WORDS:
-            self.clear()
-            new = words
-        runs = set(itertools.filterfalse(self.__contains__, MARKED_LETTERS.findall(" ".join(new))))
-        runs = list(itertools.islice(runs, CACHED_WORDS))
-        [encoding] = self.letters.encode_batch_fast([self._known(" ".join(runs))], add_special_tokens=False)
+    def _encode_runs(self, runs: pa.StringArray) -> pa.ListArray:
+        """The ids of runs of lower-case letters or of punctuation, encoded in one call."""
+        joined = pc.binary_join(pa.ListArray.from_arrays([0, len(runs)], runs), " ")[0].as_buffer()
+        known = self.code_points[np.frombuffer(joined, np.uint8)].tobytes().decode("utf-16-le")
+        [encoding] = self.letters.encode_batch_fast([known], add_special_tokens=False)
         ids = np.array(encoding.ids, "<u4")
-        ends = (4 * (np.flatnonzero(self.ends_word[ids]) + 1)).tolist()
-        if len(ends) == len(runs):
-            held = ids.tobytes()
-            self.update(zip(runs, (held[i:j] for i, j in zip([0, *ends], ends)), strict=True))
-
-    def encode_all(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
+        ends = np.concatenate([[0], np.flatnonzero(self.ends_run[ids]) + 1])
+        filled = np.cumsum(pc.binary_length(runs).to_numpy() > 0)
+        return pa.ListArray.from_arrays(pa.array([0, *ends[filled]], pa.int32()), pa.array(ids, pa.uint32()))
+
+    def _places_of(self, runs: pa.StringArray) -> pa.Int32Array:
+        """Where in ``run_ids`` the ids of distinct runs are, encoding those not yet there."""
+        places = pc.index_in(runs, self.runs)
+        new = runs.filter(pc.is_null(places))
+        if len(self.runs) + len(new) > KEPT_RUNS:
+            self.runs, self.run_ids, new = self.runs[:0], self.run_ids[:0], runs
+            places = pa.nulls(len(runs), pa.int32())
+        first = len(self.runs)
+        calls = range(0, len(new), RUNS_A_CALL)
+        self.runs = pa.concat_arrays([self.runs, new])
+        self.run_ids = pa.concat_arrays([self.run_ids, *(self._encode_runs(new.slice(i, RUNS_A_CALL)) for i in calls)])
+        return pc.replace_with_mask(places, pc.is_null(places), pa.array(np.arange(first, len(self.runs), dtype="i4")))
+
+    def _encode_words(self, words: pa.StringArray) -> pa.ListArray:
+        """The ids of each word. Letters are encoded apart from punctuation after them, so
+        that each run of either is encoded once."""
+        plain = pc.and_(pc.match_substring_regex(words, MARKED_LETTERS), bool(self.ends_run.any()))
+        lower, others = pc.utf8_lower(words.filter(plain)), words.filter(pc.invert(plain))
+        letters = pc.utf8_rtrim(lower, string.punctuation)
+        marks = pc.replace_substring_regex(lower, f"^{LATIN}+", "")
+        runs = pa.concat_arrays([letters, marks]).dictionary_encode()
+        places = self._places_of(runs.dictionary).take(runs.indices).to_numpy()
+        both = self.run_ids.take(pa.array(places.reshape(2, -1).T.ravel()))
+        encoded = pa.concat_arrays([
+            pa.ListArray.from_arrays(pa.array(both.offsets.to_numpy()[::2]), both.values),
+            pa.array([np.frombuffer(self[word], "<u4") for word in others.to_pylist()], pa.list_(pa.uint32())),
+        ])
+        places = np.argsort(np.argsort(~plain.to_numpy(zero_copy_only=False), kind="stable"))
+        return encoded.take(pa.array(places))
+
+    def encode_all(self, texts: pa.StringArray | Iterable[str | None]) -> Iterator[np.ndarray]:
         """The ids of each text, in order; none for a null or empty text."""
-        texts = map(self._words, (text or "" for text in texts))
-        while some := list(_up_to(texts, WORDS_AT_ONCE)):
-            if self.ends_word.any():
-                self._learn(set(itertools.chain.from_iterable(some)))
-            for words in some:
-                yield np.frombuffer(b"".join(map(self.__getitem__, words)), "<u4")
+        texts = texts.cast(pa.string()) if isinstance(texts, pa.Array) else pa.array(texts, pa.string())
+        if not self.drops_space:
+            yield from map(self.encode, texts.to_pylist())
+            return
+        texts = pc.fill_null(texts, "")
+        parted = (
+            pc.ascii_split_whitespace(pc.replace_substring_regex(texts.slice(i, TEXTS_AT_ONCE), WIDE_SPACE, " "))
+            for i in range(0, len(texts), TEXTS_AT_ONCE)
+        )
+        while some := list(_up_to(parted, WORDS_AT_ONCE)):
+            words = pa.concat_arrays([part.flatten() for part in some]).dictionary_encode()
+            ids = self._encode_words(words.dictionary).take(words.indices)
+            counts = np.concatenate([pc.list_value_length(part).to_numpy() for part in some])
+            ends = ids.offsets.to_numpy()[np.cumsum(counts)]
+            yield from np.split(ids.values.to_numpy(), ends[:-1])
 
     def encode(self, text: str | None) -> np.ndarray:
         """The ids of ``text``; none for a null or empty text."""
         return np.frombuffer(b"".join(map(self.__getitem__, self._words(text or ""))), "<u4")
 
 
-def _up_to(texts: Iterator[list[str]], most: int) -> Iterator[list[str]]:
-    """The next texts, until they have ``most`` words together."""
+def _up_to(parted: Iterator[pa.ListArray], most: int) -> Iterator[pa.ListArray]:
+    """The next parted texts, until they have ``most`` words together."""
     size = 0
-    while size < most and (words := next(texts, None)) is not None:
-        size += len(words)
-        yield words
+    while size < most and (part := next(parted, None)) is not None:
+        size += len(part.flatten())
+        yield part
 
 
 @functools.cache

@@ -99,3 +99,23 @@ def test_new_words_are_encoded_together(monkeypatch):
     assert [ids.tolist() for ids in encoder.encode_all(["Some new words", "some more"])] == [
         whole.encode(text, add_special_tokens=False).ids for text in ("Some new words", "some more")
     ]
+
+
+def test_a_word_is_encoded_once_for_many_texts(monkeypatch):
+    monkeypatch.setattr(tokenizer, "CACHED_WORDS", 50)
+    encoder, whole, encoded = WordEncoder(FILE), Tokenizer.from_file(FILE), []
+
+    class Recorded:
+        def __init__(self, letters):
+            self.letters = letters
+
+        def encode_batch_fast(self, texts, **options):
+            encoded.extend(" ".join(texts).split())
+            return self.letters.encode_batch_fast(texts, **options)
+
+    encoder.letters = Recorded(encoder.letters)
+    words = [a + b + c for a in "abcde" for b in "fghij" for c in "klmno"]
+    texts = [" ".join(words[i:] + words[:i]) for i in range(0, 125, 5)] * 100
+    found = list(encoder.encode_all(texts))
+    assert sorted(encoded) == sorted(words)
+    assert found[7].tolist() == whole.encode(texts[7], add_special_tokens=False).ids
