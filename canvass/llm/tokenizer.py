@@ -43,10 +43,11 @@ MARKED_LETTERS = f"^{LATIN}+[{MARKS}]*$"
 # White space beyond ASCII.
 WIDE_SPACE = "[\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
 # Texts are encoded together up to so many words (some 100 MB with their ids), and so many
-# distinct runs in one call. So many runs are kept for later texts (about 15 MB).
+# distinct runs in one call. So many bytes of runs, about half a million, are kept for later
+# texts (with their ids some 20 MB).
 WORDS_AT_ONCE = 4_000_000
 RUNS_A_CALL = 100_000
-KEPT_RUNS = 500_000
+KEPT_BYTES = 8 << 20
 # Texts that are parted into words at a time.
 TEXTS_AT_ONCE = 100
 
@@ -115,7 +116,7 @@ class WordEncoder(dict):
         """Where in ``run_ids`` the ids of distinct runs are, encoding those not yet there."""
         places = pc.index_in(runs, self.runs)
         new = runs.filter(pc.is_null(places))
-        if len(self.runs) + len(new) > KEPT_RUNS:
+        if self.runs.nbytes + new.nbytes > KEPT_BYTES:
             self.runs, self.run_ids, new = self.runs[:0], self.run_ids[:0], runs
             places = pa.nulls(len(runs), pa.int32())
         first = len(self.runs)

@@ -119,3 +119,13 @@ def test_a_word_is_encoded_once_for_many_texts(monkeypatch):
     found = list(encoder.encode_all(texts))
     assert sorted(encoded) == sorted(words)
     assert found[7].tolist() == whole.encode(texts[7], add_special_tokens=False).ids
+
+
+def test_kept_runs_give_the_same_ids(monkeypatch):
+    whole = Tokenizer.from_file(FILE)
+    groups = [["Un été, déjà.", "the cat... The CAT"], ["The été!", None, "a new word"], [], ["the cat", "déjà; un Été"]]
+    expected = [[whole.encode(text or "", add_special_tokens=False).ids for text in texts] for texts in groups]
+    for kept in (0, 60, 1 << 20):
+        monkeypatch.setattr(tokenizer, "KEPT_BYTES", kept)
+        encoder = WordEncoder(FILE)
+        assert [[ids.tolist() for ids in encoder.encode_all(texts)] for texts in groups] == expected
